@@ -24,6 +24,19 @@ PARTS: dict[str, tuple[str, ...]] = {
     "reconcile_invoice": (*RECORDS, "reconcile_invoice"),
     "reconcile_same_day": (*BUNDLING, "reconcile_same_day"),
     "reconcile_code_family": (*BUNDLING, "reconcile_code_family"),
+    "normalized_invoice_keys": ("normalized_invoice_keys",),
+    "work_file_dates": ("audit_inputs", "work_file_dates"),
+    "bot_run_times": ("audit_inputs", "bot_run_times"),
+    "posting_dates": ("audit_inputs", "posting_dates"),
+    "artifact_path_fields": ("audit_inputs", "artifact_path_fields"),
+    "artifact_listing_scan": (*RECORDS, "artifact_listing_scan"),
+    "work_file_scan": ("audit_inputs", "work_file_scan"),
+    "training_scan": ("training_scan",),
+    "denied_lines": ("denied_lines",),
+    "denied_code_lists": ("audit_inputs", "denied_code_lists"),
+    "denied_list_lines": ("audit_inputs", "denied_list_lines"),
+    "union_work_layouts": ("union_work_layouts",),
+    "process_key_strip": ("process_key_strip",),
 }
 
 
@@ -38,7 +51,7 @@ def reference_sql(name: str) -> str:
     body = _read(last)
     ctes = [_read(p) for p in shared]
     if not ctes:
-        return body
+        return "WITH\n" + body if not re.match(r"(?is)^\s*select\b", body) else body
     if re.match(r"(?is)^\s*select\b", body):
         return "WITH\n" + ",\n".join(ctes) + "\n" + body
     return "WITH\n" + ",\n".join(ctes) + ",\n" + body
