@@ -37,6 +37,14 @@ PARTS: dict[str, tuple[str, ...]] = {
     "denied_list_lines": ("audit_inputs", "denied_list_lines"),
     "union_work_layouts": ("union_work_layouts",),
     "process_key_strip": ("process_key_strip",),
+    "quarantine_bad_rows": ("audit_inputs", "quarantine_bad_rows"),
+    "payer_lookup_check": ("payer_lookup_check",),
+    "invoice_key_conflicts": ("invoice_key_conflicts",),
+    "duplicate_run_rows": ("duplicate_run_rows",),
+    "unknown_payers": ("audit_inputs", "unknown_payers"),
+    "misrouted_work_lines": ("audit_inputs", "misrouted_work_lines"),
+    "undescribed_posted_codes": ("audit_inputs", "undescribed_posted_codes"),
+    "training_label_conflicts": ("training_label_conflicts",),
 }
 
 
