@@ -45,6 +45,21 @@ PARTS: dict[str, tuple[str, ...]] = {
     "misrouted_work_lines": ("audit_inputs", "misrouted_work_lines"),
     "undescribed_posted_codes": ("audit_inputs", "undescribed_posted_codes"),
     "training_label_conflicts": ("training_label_conflicts",),
+    "evidence_coverage": (*RECORDS, "evidence_coverage",),
+    "items_missing_run": (*RECORDS, "items_missing_run",),
+    "items_missing_artifacts": (*RECORDS, "items_missing_artifacts",),
+    "orphan_artifacts": (*RECORDS, "orphan_artifacts",),
+    "orphan_bot_runs": (*RECORDS, "orphan_bot_runs",),
+    "postings_outside_runs": (*RECORDS, "postings_outside_runs",),
+    "run_turnaround_stats": ("run_turnaround_stats",),
+    "denied_cpt_frequency": ("audit_inputs", "denied_cpt_frequency",),
+    "artifact_type_mix": ("audit_inputs", "artifact_type_mix",),
+    "bot_daily_workload": ("bot_daily_workload",),
+    "multi_payer_invoices": ("audit_inputs", "multi_payer_invoices",),
+    "run_fanout_items": (*RECORDS, "run_fanout_items",),
+    "cross_profile_invoices": (*RECORDS, "cross_profile_invoices",),
+    "items_by_period": ("audit_inputs", "items_by_period",),
+    "approx_top_denied_codes": ("approx_top_denied_codes",),
 }
 
 
