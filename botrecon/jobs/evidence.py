@@ -15,6 +15,8 @@ from botrecon.plans.items import bundling_items, records_items
 from botrecon.plans.postings import PREPARED_COLUMNS, allowed_codes, prepare_family_postings, prepare_postings
 from botrecon.plans.reconcile import reconcile
 from botrecon.plans.runs import prepare_bot_runs
+from botrecon.schemas import RECORDS_EVIDENCE
+from botrecon.sources.store import read_periods
 
 
 def items_stage(a: Audit, profile: str, period: str, reuse: bool = False, refresh: bool = False) -> DataFrame:
@@ -119,3 +121,26 @@ def reconcile_code_family(spark: SparkSession, root: str, profile: str = AUTO_BU
     return build_evidence(
         Audit(spark, root), profile, period, mode="same_day", code_filter="family", table="evidence_family"
     )
+
+
+EMPTY_PERIOD = "2023-02"
+BACKFILL_PERIODS = ["2022-10", "2022-11", "2022-12"]
+
+
+def empty_period_audit(spark: SparkSession, root: str, period: str = EMPTY_PERIOD) -> DataFrame:
+    """Records evidence of a month with no work files: only undated lines, fully typed, stages written."""
+    return build_evidence(Audit(spark, root), RECORDS_PROFILE, period, mode="window")
+
+
+def stored_evidence(a: Audit, profile: str = RECORDS_PROFILE, table: str = "evidence", periods: list[str] | None = None) -> DataFrame:
+    """The finished periods of a stored evidence table, with a ``period`` column."""
+    return read_periods(a.spark, f"{a.store_dir}/{table}/profile={profile}", RECORDS_EVIDENCE, periods)
+
+
+def evidence_backfill(spark: SparkSession, root: str, periods: list[str] | None = None) -> DataFrame:
+    """Build the records evidence of every period, one stored partition per period, and return them together."""
+    a = Audit(spark, root)
+    periods = periods or BACKFILL_PERIODS
+    for p in periods:
+        build_evidence(a, RECORDS_PROFILE, p, mode="window")
+    return stored_evidence(a, periods=periods)

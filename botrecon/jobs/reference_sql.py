@@ -80,5 +80,27 @@ def reference_sql(name: str) -> str:
     return "WITH\n" + ",\n".join(ctes) + ",\n" + body
 
 
+def for_period(sql: str, period: str) -> str:
+    """A statement written for 2022-12 rewritten for another ``yyyy-MM`` period."""
+    year, month = (int(x) for x in period.split("-"))
+    nyear, nmonth = year + (month == 12), month % 12 + 1
+    return (
+        sql.replace("DATE '2022-12-01'", f"DATE '{year:04d}-{month:02d}-01'")
+        .replace("DATE '2023-01-01'", f"DATE '{nyear:04d}-{nmonth:02d}-01'")
+        .replace("'2022/12 2022/'", f"'{year:04d}/{month:02d} {year:04d}/'")
+    )
+
+
+def evidence_backfill_sql(periods: list[str]) -> str:
+    parts = [
+        f"SELECT '{p}' AS period, * FROM ({for_period(reference_sql('reconcile_window'), p)})" for p in periods
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
 def reference_queries() -> dict[str, str]:
-    return {n: reference_sql(n) for n in PARTS}
+    out = {n: reference_sql(n) for n in PARTS}
+    out["empty_period_audit"] = for_period(reference_sql("reconcile_window"), "2023-02")
+    out["evidence_backfill"] = evidence_backfill_sql(["2022-10", "2022-11", "2022-12"])
+    out["reconcile_rerun_periods"] = evidence_backfill_sql(["2022-11", "2022-12"])
+    return out

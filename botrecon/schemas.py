@@ -88,3 +88,8 @@ BUNDLING_EVIDENCE_COLUMNS = [
     "invoice", "file_date", "payer", "cpt_list", "denied_list", "process", "bot_name", *RUN_EVIDENCE_COLUMNS,
 ]
 LABEL_COLUMNS = ["status", "category", "comment"]
+
+RECORDS_EVIDENCE = StructType(
+    [StructField(c, {"file_date": D, "request_time": NTZ, "modified_time": NTZ, "post_date": D,
+                     "ack": L, "form_letter": L, "records": L}.get(c, S), True) for c in RECORDS_EVIDENCE_COLUMNS]
+)
