@@ -60,6 +60,9 @@ PARTS: dict[str, tuple[str, ...]] = {
     "cross_profile_invoices": (*RECORDS, "cross_profile_invoices",),
     "items_by_period": ("audit_inputs", "items_by_period",),
     "approx_top_denied_codes": ("approx_top_denied_codes",),
+    "fit_vocabularies": ("fit_vocabularies",),
+    "encode_features": (*RECORDS, "encode_features"),
+    "score_cascade_strict": (*RECORDS, "score_cascade_strict"),
 }
 
 
