@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex: leading or trailing white space, Unicode spaces and tabs included.
-OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -20,14 +26,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_key(c: Column | str) -> Column:
-    """Remove all leading and trailing white space (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), OUTER_SPACE, "")
+    """Remove all leading and trailing white space (plain ``trim`` keeps tabs)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strip_leading_zeros(digits: Column | str) -> Column:
     """``'000123'`` -> ``'123'``; an all-zero string becomes ``'0'``."""
-    d = _col(digits)
-    return F.when(d.isNotNull(), F.coalesce(F.nullif(F.regexp_replace(d, "^0+", ""), F.lit("")), F.lit("0")))
+    d = F.ltrim(_col(digits), F.lit("0"))
+    return F.when(d == F.lit(""), F.lit("0")).otherwise(d)
 
 
 def invoice_key(raw: Column | str) -> Column:
@@ -37,5 +43,6 @@ def invoice_key(raw: Column | str) -> Column:
     one or more ASCII digits, else the key is NULL.  Leading zeros are
     dropped, so ``' 040123456'`` and ``'40123456.0'`` both give ``'40123456'``.
     """
-    t = F.regexp_replace(strip_key(raw), r"\.0$", "")
+    s = strip_key(raw)
+    t = F.when(s.endswith(".0"), F.substring(s, F.lit(1), F.length(s) - 2)).otherwise(s)
     return F.when(t.rlike("^[0-9]+$"), strip_leading_zeros(t))
