@@ -34,7 +34,7 @@ def file_date_from_name(name: Column | str) -> Column:
 
 def folder_date_from_path(path: Column | str) -> Column:
     """Date of the first ``/MM_dd_yy/`` folder in a path, either separator accepted."""
-    seg = F.regexp_extract(F.translate(_col(path), "\\", "/"), FOLDER_DATE, 1)
+    seg = F.regexp_extract(F.replace(_col(path), F.lit("\\"), F.lit("/")), FOLDER_DATE, 1)
     return F.try_to_date(F.nullif(seg, F.lit("")), "MM_dd_yy")
 
 

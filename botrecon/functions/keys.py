@@ -32,8 +32,7 @@ def strip_key(c: Column | str) -> Column:
 
 def strip_leading_zeros(digits: Column | str) -> Column:
     """``'000123'`` -> ``'123'``; an all-zero string becomes ``'0'``."""
-    d = F.ltrim(_col(digits), F.lit("0"))
-    return F.when(d == F.lit(""), F.lit("0")).otherwise(d)
+    return F.regexp_replace(_col(digits), "^0+(?!$)", "")
 
 
 def invoice_key(raw: Column | str) -> Column:

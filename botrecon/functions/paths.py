@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from botrecon.functions.keys import strip_leading_zeros
 
-# A whole run of digits that is 8 long starting 4-9, or 9 long starting 0 or 1.
-PATH_INVOICE = r"(?:^|[^0-9])([4-9][0-9]{7}|[01][0-9]{8})(?:[^0-9]|$)"
-# Last path segment under either separator.
-LAST_SEGMENT = r"([^/\\]*)$"
+# Invoices in paths are whole runs of digits, 8 long starting 4-9 or 9 long starting 0 or 1.
 
 ACK = "ACK"
 FORM_LETTER = "Form Letter"
@@ -29,12 +26,23 @@ def _col(c: Column | str) -> Column:
 
 def slash_path(path: Column | str) -> Column:
     """The path with every backslash read as a forward slash."""
-    return F.translate(_col(path), "\\", "/")
+    return F.replace(_col(path), F.lit("\\"), F.lit("/"))
 
 
 def file_name_of(path: Column | str) -> Column:
     """Text after the last ``/`` or ``\\``."""
-    return F.regexp_extract(_col(path), LAST_SEGMENT, 1)
+    return F.substring_index(F.substring_index(_col(path), "/", -1), "\\", -1)
+
+
+def month_prefix(norm_path: Column) -> Column:
+    """Everything before the last three segments of a ``/``-separated path, ending with ``/``.
+
+    Empty when the path has fewer than three segments after a ``/`` or one of
+    the last three segments is empty.
+    """
+    last3 = F.substring_index(norm_path, "/", -3)
+    prefix = F.left(norm_path, F.length(norm_path) - F.length(last3))
+    return F.when(last3.rlike("^[^/]+/[^/]+/[^/]+$"), prefix).otherwise(F.lit(""))
 
 
 def invoice_from_path(path: Column | str) -> Column:
@@ -43,8 +51,13 @@ def invoice_from_path(path: Column | str) -> Column:
     The whole path is searched, so a run folder named by an invoice wins over
     the file name; NULL when the path holds no such run.
     """
-    run = F.regexp_extract(_col(path), PATH_INVOICE, 1)
-    return strip_leading_zeros(F.nullif(run, F.lit("")))
+    runs = F.regexp_extract_all(_col(path), F.lit("[0-9]+"), 0)
+    shaped = F.filter(
+        runs,
+        lambda r: ((F.length(r) == 8) & (F.substring(r, 1, 1) >= F.lit("4")))
+        | ((F.length(r) == 9) & (F.substring(r, 1, 1) <= F.lit("1"))),
+    )
+    return strip_leading_zeros(F.try_element_at(shaped, F.lit(1)))
 
 
 def artifact_type(path: Column | str) -> Column:

@@ -15,8 +15,7 @@ from botrecon.functions.keys import invoice_key
 from botrecon.jobs.checks import RUN_REPORT_COLUMNS
 from botrecon.jobs.common import AUTO_BUNDLING, DEFAULT_PERIOD, MANUAL_BUNDLING, RECORDS_PROFILE, Audit
 from botrecon.jobs.evidence import build_evidence, counts_stage, items_stage, runs_stage
-from botrecon.functions.paths import slash_path
-from botrecon.operators.artifacts import MONTH_PREFIX, artifact_fields, month_folder
+from botrecon.operators.artifacts import artifact_fields, select_listed_files
 from botrecon.operators.filters import filter_denied
 from botrecon.operators.lookups import checked_broadcast
 from botrecon.plans.items import keyed_lines
@@ -158,16 +157,7 @@ def artifact_type_mix(spark: SparkSession, root: str, periods: list[str] | None
     a = Audit(spark, root)
     periods = periods or AUDIT_PERIODS
     sources = load_sources(a.table("sources"))
-    to_process = {month_folder(s.artifact_folder, p): s.process for s in sources for p in periods}
-    to_period = {month_folder(s.artifact_folder, p): p for s in sources for p in periods}
-    norm = slash_path("path")
-    prefix = F.regexp_extract(norm, MONTH_PREFIX, 1)
-    files = a.table("artifacts").select(
-        "path", "size_bytes",
-        literal_lookup(to_process, prefix).alias("process"),
-        literal_lookup(to_period, prefix).alias("period"),
-        F.regexp_extract(norm, r"([^/]*)$", 1).alias("_name"),
-    ).where(F.col("process").isNotNull() & ~F.col("_name").startswith("."))
+    files = select_listed_files(a.table("artifacts"), sources, periods)
     files = artifact_fields(files)
     t = F.col("file_type")
     return files.groupBy("process", "period").agg(

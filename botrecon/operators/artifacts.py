@@ -20,14 +20,12 @@ from botrecon.functions.paths import (
     artifact_type,
     file_name_of,
     invoice_from_path,
+    month_prefix,
     slash_path,
 )
-from botrecon.plans.profiles import Source, literal_lookup
+from botrecon.plans.profiles import Source, literal_table
 from botrecon.schemas import ARTIFACTS
 
-# Everything up to the last three segments (date folder, run folder, file).
-MONTH_PREFIX = r"^(.*/)[^/]+/[^/]+/[^/]+$"
-
 
 def month_folder(artifact_folder: str, period: str) -> str:
     """``<artifact_folder><yyyy>/<MM yyyy>/`` of a period ``yyyy-MM``."""
@@ -35,22 +33,31 @@ def month_folder(artifact_folder: str, period: str) -> str:
     return f"{artifact_folder}{year}/{month} {year}/"
 
 
-def select_listed_files(listing: DataFrame, sources: list[Source], period: str) -> DataFrame:
-    """Listed files that count as a process's output for the period.
+def month_folders(spark: SparkSession, sources: list[Source], periods: list[str]) -> DataFrame:
+    """``(_month_dir, process, period)`` for every process and period: a configuration-sized table."""
+    rows = [(month_folder(s.artifact_folder, p), s.process, p) for s in sources for p in periods]
+    return literal_table(spark, rows, ["_month_dir", "process", "period"])
+
+
+def select_listed_files(listing: DataFrame, sources: list[Source], period: str | list[str]) -> DataFrame:
+    """Listed files that count as a process's output for the period(s).
 
     A file counts when, with ``\\`` read as ``/``, it sits exactly three levels
     below a process's month folder and its name does not start with a dot.
-    The month folder is cut from the path and looked up in a literal map, so
-    this is a narrow, shuffle-free step.
+    The month folder is cut from the path once and matched against the
+    process month folders, a table as small as the configuration, by a
+    broadcast hash join: no shuffle of the listing.  With several periods the
+    result carries a ``period`` column.
     """
-    folders = {month_folder(s.artifact_folder, period): s.process for s in sources}
+    periods = [period] if isinstance(period, str) else list(period)
+    folders = F.broadcast(month_folders(listing.sparkSession, sources, periods))
     norm = slash_path("path")
-    prefix = F.regexp_extract(norm, MONTH_PREFIX, 1)
-    process = literal_lookup(folders, prefix)
-    name = F.regexp_extract(norm, r"([^/]*)$", 1)
-    return listing.select("path", "size_bytes", process.alias("process"), name.alias("_name")).where(
-        F.col("process").isNotNull() & ~F.col("_name").startswith(".")
-    ).drop("_name")
+    listed = listing.select(
+        "path", "size_bytes", month_prefix(norm).alias("_month_dir"), F.substring_index(norm, "/", -1).alias("_name")
+    )
+    out = listed.join(folders, "_month_dir", "inner").where(~F.col("_name").startswith("."))
+    cols = ["path", "size_bytes", "process"] + ([] if isinstance(period, str) else ["period"])
+    return out.select(*cols)
 
 
 def artifact_fields(files: DataFrame) -> DataFrame:

@@ -89,15 +89,28 @@ def load_profile(sources: DataFrame, name: str) -> Profile:
     return load_profiles(sources).get(name, Profile(name, ()))
 
 
+def literal_table(spark, rows: list[tuple], names: list[str]) -> DataFrame:
+    """A small table of literal rows built inside the JVM (no Python task runs to produce it)."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast("string").alias(n) for n in names])
+    structs = [F.struct(*[F.lit(v).cast("string").alias(n) for v, n in zip(r, names)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def literal_lookup(mapping: dict, key: Column) -> Column:
     """Look a column up in a small literal mapping; NULL when absent.
 
-    The mapping becomes a constant map inside the generated code, so no join
-    or shuffle is needed for configuration lookups.
+    Small mappings become a ``CASE`` chain and larger ones a constant map, both
+    inside the generated code, so configuration lookups need no join or shuffle.
     """
     items = [(k, v) for k, v in mapping.items() if k is not None]
     if not items:
         return F.lit(None).cast("string")
+    if len(items) <= 64:
+        out = None
+        for k, v in items:
+            out = F.when(key == F.lit(k), F.lit(v)) if out is None else out.when(key == F.lit(k), F.lit(v))
+        return out.cast("string")
     kv: list[Column] = []
     for k, v in items:
         kv += [F.lit(k), F.lit(v).cast("string")]
