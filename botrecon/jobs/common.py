@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botrecon.plans.profiles import Profile, load_profile, load_profiles
+from botrecon.plans.profiles import Profile, load_profiles
 from botrecon.sources.store import stage_path, store_root, write_stage, is_complete
 from botrecon.sources.tables import read_table
 
@@ -30,11 +30,14 @@ class Audit:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
-    def profile(self, name: str) -> Profile:
-        return load_profile(self.table("sources"), name)
-
     def profiles(self) -> dict[str, Profile]:
-        return load_profiles(self.table("sources"))
+        """All profiles, read once per job from the configuration table."""
+        if "_profiles" not in self._tables:
+            self._tables["_profiles"] = load_profiles(self.table("sources"))
+        return self._tables["_profiles"]
+
+    def profile(self, name: str) -> Profile:
+        return self.profiles().get(name, Profile(name, ()))
 
     @property
     def store_dir(self) -> str:
