@@ -7,7 +7,11 @@ executor never recomputes more than one stage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from botrecon.jobs.common import AUTO_BUNDLING, DEFAULT_PERIOD, RECORDS_PROFILE, Audit
 from botrecon.plans.artifacts import artifact_counts as count_plan
@@ -16,7 +20,7 @@ from botrecon.plans.postings import PREPARED_COLUMNS, allowed_codes, prepare_fam
 from botrecon.plans.reconcile import reconcile
 from botrecon.plans.runs import prepare_bot_runs
 from botrecon.schemas import RECORDS_EVIDENCE
-from botrecon.sources.store import read_periods
+from botrecon.sources.store import read_periods, remove_dir, write_stage
 
 
 def items_stage(a: Audit, profile: str, period: str, reuse: bool = False, refresh: bool = False) -> DataFrame:
@@ -138,9 +142,28 @@ def stored_evidence(a: Audit, profile: str = RECORDS_PROFILE, table: str = "evid
 
 
 def evidence_backfill(spark: SparkSession, root: str, periods: list[str] | None = None) -> DataFrame:
-    """Build the records evidence of every period, one stored partition per period, and return them together."""
+    """Build the records evidence of several periods in one pass and store one partition per period.
+
+    Every input row is tagged with the period(s) it belongs to (undated rows
+    with all of them), so each input table is scanned once however many
+    periods are built, and every match stays within one period.  The combined
+    result is written once, then each period's stage directory is written
+    from its own partition only and marked finished.
+    """
     a = Audit(spark, root)
-    periods = periods or BACKFILL_PERIODS
+    periods = sorted(periods or BACKFILL_PERIODS)
+    profile = a.profile(RECORDS_PROFILE)
+    allowed = allowed_codes(a.table("profile_codes"), RECORDS_PROFILE)
+    items = records_items(a.table("work_lines"), profile, periods)
+    runs = prepare_bot_runs(a.table("bot_runs"), profile, periods)
+    posts = prepare_postings(a.table("postings"), a.table("codes"), allowed, periods)
+    counts = count_plan(a.table("artifacts"), profile, periods)
+    combined = reconcile(items, runs, posts, counts, "window", scope=["period"])
+    run_dir = f"{a.store_dir}/backfill-runs/{uuid.uuid4().hex}"
+    combined.write.partitionBy("period").parquet(run_dir)
+    full = StructType([*RECORDS_EVIDENCE.fields, StructField("period", StringType(), True)])
+    stored = spark.read.schema(full).parquet(run_dir)
     for p in periods:
-        build_evidence(a, RECORDS_PROFILE, p, mode="window")
+        write_stage(stored.where(F.col("period") == p).drop("period"), a.stage_dir("evidence", RECORDS_PROFILE, p))
+    remove_dir(spark, run_dir)
     return stored_evidence(a, periods=periods)

@@ -72,7 +72,7 @@ def artifact_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def count_artifacts(files: DataFrame) -> DataFrame:
+def count_artifacts(files: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Files per (invoice, file_date, process), one count column per document type.
 
     The three counts are always present and zero when a type is absent, even
@@ -80,7 +80,7 @@ def count_artifacts(files: DataFrame) -> DataFrame:
     keeps the shuffle at one row per group and task.
     """
     t = F.col("file_type")
-    return files.groupBy("invoice", "file_date", "process").agg(
+    return files.groupBy(*(scope or []), "invoice", "file_date", "process").agg(
         F.count_if(t == ACK).cast("bigint").alias("ack"),
         F.count_if(t == FORM_LETTER).cast("bigint").alias("form_letter"),
         F.count_if(t == PROOF).cast("bigint").alias("records"),

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botrecon.functions.dates import file_date_from_name, in_period_or_null
+from botrecon.functions.dates import file_date_from_name
 from botrecon.functions.keys import invoice_key
 from botrecon.operators.denied import denied_code_lists
 from botrecon.operators.filters import filter_denied
 from botrecon.operators.lookups import join_payer_tools
+from botrecon.operators.periods import restrict_periods, scope_of
 from botrecon.plans.profiles import Profile, literal_lookup
 
 WORK_FILE_COLUMNS = [
@@ -26,7 +27,7 @@ def with_file_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("file_date", file_date_from_name("source_file"))
 
 
-def scan_work_files(lines: DataFrame, profile: Profile, period: str, name_filter: bool = True) -> DataFrame:
+def scan_work_files(lines: DataFrame, profile: Profile, period: str | list[str], name_filter: bool = True) -> DataFrame:
     """The profile's work-file rows of a period, tagged with file date and process.
 
     Rows come from the profile's folders only (a literal ``IN`` filter that
@@ -37,18 +38,19 @@ def scan_work_files(lines: DataFrame, profile: Profile, period: str, name_filter
     rows = lines.where(F.col("work_folder").isin(profile.work_folders))
     if name_filter:
         rows = rows.where(F.col("source_file").contains("Inbound_") & F.col("source_file").endswith(".xls"))
-    rows = with_file_date(rows).where(in_period_or_null("file_date", period))
+    rows = restrict_periods(with_file_date(rows), "file_date", period)
     return rows.withColumn("process", literal_lookup(profile.folder_process(), F.col("work_folder")))
 
 
-def records_items(lines: DataFrame, profile: Profile, period: str) -> DataFrame:
+def records_items(lines: DataFrame, profile: Profile, period: str | list[str]) -> DataFrame:
     """Distinct record requests ``(invoice, file_date, payer, process)`` with the queue's bot.
 
     Lines repeated within or across files collapse; an invoice under two
     payers or in two queues stays as separate rows.
     """
     rows = scan_work_files(lines, profile, period, name_filter=False)
-    items = rows.select(invoice_key("invoice").alias("invoice"), "file_date", "payer", "process").distinct()
+    scope = scope_of(period)
+    items = rows.select(*scope, invoice_key("invoice").alias("invoice"), "file_date", "payer", "process").distinct()
     return items.withColumn("bot_name", literal_lookup(profile.process_bot(), F.col("process")))
 
 

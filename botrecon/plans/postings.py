@@ -11,6 +11,7 @@ from botrecon.functions.dates import in_period_or_null, parse_post_date
 from botrecon.functions.keys import invoice_key
 from botrecon.operators.filters import filter_code_family, filter_codes
 from botrecon.operators.lookups import join_code_dictionary
+from botrecon.operators.periods import restrict_periods
 from botrecon.plans.profiles import collect_small
 
 PREPARED_COLUMNS = ["invoice", "post_date", "code", "code_desc", "code_bot_type", "code_bot_name"]
@@ -28,9 +29,9 @@ def typed_postings(postings: DataFrame) -> DataFrame:
     )
 
 
-def prepare_postings(postings: DataFrame, codes: DataFrame, allowed: Iterable[str], period: str) -> DataFrame:
+def prepare_postings(postings: DataFrame, codes: DataFrame, allowed: Iterable[str], period: str | list[str]) -> DataFrame:
     """Postings of the allowed codes dated in the period (or undated), with dictionary fields."""
-    p = typed_postings(filter_codes(postings, allowed)).where(in_period_or_null("post_date", period))
+    p = restrict_periods(typed_postings(filter_codes(postings, allowed)), "post_date", period)
     return join_code_dictionary(p, codes)
 
 

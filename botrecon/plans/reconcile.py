@@ -8,14 +8,20 @@ from botrecon.operators.matching import join_counts, match_evidence
 from botrecon.schemas import BUNDLING_EVIDENCE_COLUMNS, RECORDS_EVIDENCE_COLUMNS
 
 
-def reconcile(items: DataFrame, runs: DataFrame, postings: DataFrame, counts: DataFrame, mode: str) -> DataFrame:
+def reconcile(
+    items: DataFrame, runs: DataFrame, postings: DataFrame, counts: DataFrame, mode: str, scope: list[str] | None = None
+) -> DataFrame:
     """One row per item x matching run x matching posting, with the item's file counts.
 
     Output columns follow the item layout: records items give the records
     evidence columns, bundling items (with ``cpt_list`` and ``denied_list``)
-    the bundling ones; ``mode='invoice'`` adds ``in_window``.
+    the bundling ones; ``mode='invoice'`` adds ``in_window``.  With ``scope``
+    (for example ``["period"]``) all inputs carry those columns, matches stay
+    within equal scope values, and the scope columns lead the output.
     """
+    scope = scope or []
     cols = BUNDLING_EVIDENCE_COLUMNS if "denied_list" in items.columns else RECORDS_EVIDENCE_COLUMNS
     if mode == "invoice":
         cols = [*cols, "in_window"]
-    return join_counts(match_evidence(items, runs, postings, mode), counts).select(*cols)
+    joined = join_counts(match_evidence(items, runs, postings, mode, scope), counts, scope)
+    return joined.select(*scope, *cols)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botrecon.functions.dates import in_period_or_null, parse_run_time
+from botrecon.functions.dates import parse_run_time
 from botrecon.functions.keys import invoice_key
 from botrecon.operators.filters import filter_bots
+from botrecon.operators.periods import restrict_periods
 from botrecon.plans.profiles import Profile
 
 
@@ -30,6 +31,6 @@ def typed_runs(runs: DataFrame) -> DataFrame:
     return t.withColumns({"request_date": F.to_date("request_time"), "modified_date": F.to_date("modified_time")})
 
 
-def prepare_bot_runs(runs: DataFrame, profile: Profile, period: str) -> DataFrame:
+def prepare_bot_runs(runs: DataFrame, profile: Profile, period: str | list[str]) -> DataFrame:
     """The profile's runs (exact bot names) requested in the period or undated; repeats stay."""
-    return typed_runs(filter_bots(runs, profile.bot_names)).where(in_period_or_null("request_date", period))
+    return restrict_periods(typed_runs(filter_bots(runs, profile.bot_names)), "request_date", period)

@@ -60,6 +60,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (never call it on a folder from an argument)."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Overwrite one stage directory and return the stored rows read back.
 
