@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from botrecon.plans.profiles import Profile, load_profiles
-from botrecon.sources.store import stage_path, store_root, write_stage, is_complete
+from botrecon.sources.store import reuse_or_build, stage_path, store_root, write_stage
 from botrecon.sources.tables import read_table
 
 DEFAULT_PERIOD = "2022-12"
@@ -52,7 +52,4 @@ class Audit:
 
     def stage(self, table: str, profile: str, period: str, build, reuse: bool = False, refresh: bool = False) -> DataFrame:
         """Reuse a finished stored stage when allowed, else build, store and read back."""
-        path = self.stage_dir(table, profile, period)
-        if reuse and not refresh and is_complete(self.spark, path):
-            return self.spark.read.parquet(path)
-        return write_stage(build(), path)
+        return reuse_or_build(self.spark, self.stage_dir(table, profile, period), None, build, reuse, refresh)

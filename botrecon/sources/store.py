@@ -79,14 +79,15 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
 def reuse_or_build(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | None,
     build: Callable[[], DataFrame],
     reuse: bool = False,
     refresh: bool = False,
 ) -> DataFrame:
     """Return a finished stored stage when reuse is allowed, else build and store it."""
     if reuse and not refresh and is_complete(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
     return write_stage(build(), path)
 
 
@@ -105,7 +106,3 @@ def read_periods(spark: SparkSession, table_dir: str, schema: StructType, period
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", table_dir).parquet(*done)
     return df.select("period", *[c for c in schema.fieldNames()])
-
-
-def with_period(df: DataFrame, period: str) -> DataFrame:
-    return df.select(F.lit(period).alias("period"), *df.columns)

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from botrecon.operators.artifacts import artifact_fields, count_artifacts, select_listed_files, walk_files
 from botrecon.operators.denied import attach_denied_list, denied_code_lists

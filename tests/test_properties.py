@@ -4,7 +4,6 @@ import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from botrecon.functions import invoice_key
 from botrecon.operators.matching import match_evidence
