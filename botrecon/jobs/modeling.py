@@ -141,23 +141,35 @@ def comment_model(spark: SparkSession, root: str) -> DataFrame:
     return _stage_model(spark, root, "comment")
 
 
+def _small_result(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Compute a result of a few rows now, so cached inputs can be released before returning."""
+    return spark.createDataFrame(df.collect(), df.schema)
+
+
 def train_cascade(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Fit, save and reload the cascade; held-out accuracy per stage and chained."""
     a = Audit(spark, root)
     cascade, split = fit_on_split(a, seed)
     save_model(cascade.scoring_model(), model_dir(a))
     model = load_model(model_dir(a))
-    held = split.where(F.col("held_out")).drop("held_out", "_row_key")
-    acc = accuracy_rows(cascade, model, held, [])
-    return acc.select("stage", F.col("rows").alias("holdout_rows"), "accuracy")
+    held = split.where(F.col("held_out")).drop("held_out", "_row_key").persist()
+    try:
+        acc = accuracy_rows(cascade, model, held, [])
+        return _small_result(spark, acc.select("stage", F.col("rows").alias("holdout_rows"), "accuracy"))
+    finally:
+        held.unpersist()
 
 
 def holdout_accuracy_by_process(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Per-stage and chained held-out accuracy per process."""
     a = Audit(spark, root)
     cascade, split = fit_on_split(a, seed)
-    held = split.where(F.col("held_out")).drop("held_out", "_row_key")
-    return accuracy_rows(cascade, cascade.scoring_model(), held, ["process"]).select("process", "stage", "rows", "accuracy")
+    held = split.where(F.col("held_out")).drop("held_out", "_row_key").persist()
+    try:
+        acc = accuracy_rows(cascade, cascade.scoring_model(), held, ["process"])
+        return _small_result(spark, acc.select("process", "stage", "rows", "accuracy"))
+    finally:
+        held.unpersist()
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:

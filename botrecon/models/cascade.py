@@ -168,6 +168,8 @@ def fit_cascade(
                 minInstancesPerNode=1,
                 minInfoGain=0.0,
                 seed=seed,
+                # More node statistics per pass means fewer passes over the data; the tree is unchanged.
+                maxMemoryInMB=512,
             )
             trees[stage] = dt.fit(prepared)
     finally:
