@@ -19,7 +19,7 @@ from botrecon.operators.artifacts import artifact_fields, select_listed_files
 from botrecon.operators.filters import filter_denied
 from botrecon.operators.lookups import checked_broadcast
 from botrecon.plans.items import keyed_lines
-from botrecon.plans.profiles import literal_lookup, load_sources
+from botrecon.plans.profiles import literal_lookup, literal_table, load_sources
 from botrecon.plans.runs import typed_runs
 
 AUDIT_PERIODS = ["2022-10", "2022-11", "2022-12"]
@@ -253,7 +253,7 @@ def items_by_period(spark: SparkSession, root: str, periods: list[str] | None =
     ).distinct()
     counts = items.groupBy("process", period_of("file_date").alias("period")).agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.where(F.col("period").isin(periods))
-    grid = spark.createDataFrame([(p, q) for p in profile.processes for q in periods], "process string, period string")
+    grid = literal_table(spark, [(p, q) for p in profile.processes for q in periods], ["process", "period"])
     j = grid.join(counts, ["process", "period"], "left").withColumn("items", F.coalesce("_n", F.lit(0)).cast("bigint"))
     w = Window.partitionBy("process").orderBy("period")
     return j.select("process", "period", "items", (F.col("items") - F.lag("items").over(w)).alias("change"))
