@@ -22,7 +22,7 @@ def start_artifact_counts(listing: DataFrame, profile: Profile, period: str, bas
     """Emit changed groups each micro-batch and store them as keyed updates under ``base``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        keyed.write_batch(batch, batch.select(*COUNT_KEY), base, batch_id)
+        keyed.write_batch(batch, batch.select(*COUNT_KEY), base, batch_id, ARTIFACT_COUNTS, COUNT_KEY)
 
     return (
         artifact_counts_stream(listing, profile, period).writeStream.outputMode("update")

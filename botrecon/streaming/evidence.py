@@ -111,7 +111,9 @@ def start_evidence(
             buckets = sorted(r["bucket"] for r in batch.select("bucket").distinct().collect())
             keys = batch.select(F.col("_key").alias("_k")).distinct()
             rows = evidence_for_keys(spark, base, keys, buckets, lookups, profile, allowed, period)
-            keyed.write_batch(rows, keys.select(F.col("_k").alias("invoice")), f"{base}/evidence", batch_id)
+            keyed.write_batch(
+                rows, keys.select(F.col("_k").alias("invoice")), f"{base}/evidence", batch_id, RECORDS_EVIDENCE, ["invoice"]
+            )
         finally:
             batch.unpersist()
 

@@ -34,7 +34,7 @@ def merge_counts(spark: SparkSession, base: str, batch_id: int, counts: DataFram
         cond = e if cond is None else cond & e
     touched = stored.join(keys, cond, "left_semi")
     totals = touched.unionByName(counts).groupBy(*COUNT_KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
-    keyed.write_batch(totals, keys, base, batch_id)
+    keyed.write_batch(totals, keys, base, batch_id, ARTIFACT_COUNTS, COUNT_KEY)
     spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(f"{base}/merged/batch={batch_id}")
     return True
 
