@@ -24,3 +24,26 @@ def test_run_report_dedup_survives_restart(spark):
     want = [tuple(r) for r in runs.distinct().collect()]
     ok, msg = same_multiset(got, want)
     assert ok, msg
+
+
+def test_evidence_stream_equals_batch_after_restart(spark):
+    from botrecon.jobs import evidence
+    from botrecon.jobs.common import RECORDS_PROFILE, Audit
+    from botrecon.plans.postings import allowed_codes
+    from botrecon.streaming.evidence import RAW_TABLES, current_evidence, start_evidence
+
+    root = data_dir("odd")
+    a = Audit(spark, root)
+    profile = a.profile(RECORDS_PROFILE)
+    allowed = allowed_codes(a.table("profile_codes"), RECORDS_PROFILE)
+    base = tempfile.mkdtemp(prefix="botrecon-evidence-stream-")
+    tables = {t: read_table(spark, root, t).withColumn("_w", F.rand(11) < 0.5) for t in RAW_TABLES}
+    for flag in (True, False):
+        for t, df in tables.items():
+            df.where(F.col("_w") == flag).drop("_w").write.mode("append").parquet(f"{base}/landing/{t}")
+        streams = {t: stream_table(spark, f"{base}/landing/{t}", t, max_files_per_trigger=4) for t in RAW_TABLES}
+        run_available(start_evidence(streams, {"codes": a.table("codes")}, profile, allowed, "2022-12", base, f"{base}/ckpt"))
+    got = [tuple(r) for r in current_evidence(spark, base).collect()]
+    want = [tuple(r) for r in evidence.reconcile_window(spark, root).collect()]
+    ok, msg = same_multiset(got, want)
+    assert ok, msg
