@@ -123,6 +123,21 @@ def in_window_flag() -> Column:
     return F.col("code").isNull() | F.coalesce(inside, F.lit(False))
 
 
+def outer_in_parts(left: DataFrame, right: DataFrame, condition, right_keys: list[str]) -> DataFrame:
+    """A left outer join written as an inner join plus the unmatched left rows.
+
+    Adaptive execution can split a skewed partition on either side of an
+    inner join, but only on the preserved side of an outer join; a hot key on
+    the right (one invoice with very many runs or postings) therefore stays
+    splittable.  ``condition(left, other)`` builds the join condition, and
+    ``right_keys`` are the right-hand columns it uses.
+    """
+    matched = left.join(right, condition(left, right), "inner")
+    keys = right.select(*right_keys).distinct()
+    unmatched = left.join(keys, condition(left, keys), "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def match_evidence(
     items: DataFrame, runs: DataFrame, postings: DataFrame, mode: str, scope: list[str] | None = None
 ) -> DataFrame:
@@ -135,13 +150,22 @@ def match_evidence(
     """
     scope = scope or []
     drop_r = ["_r_inv", "_r_date", "_r_bot", *[f"_r_{c}" for c in scope]]
+    run_keys = ["_r_inv", "_r_date", "_r_bot", *[f"_r_{c}" for c in scope]]
+
+    def item_run(left: DataFrame, right: DataFrame) -> Column:
+        return _item_run_condition(left, right, scope)
+
     if mode == INVOICE:
         r = _renamed_runs(runs, scope)
-        j = items.join(r, _item_run_condition(items, r, scope), "left").drop(*drop_r)
+        j = outer_in_parts(items, r, item_run, run_keys).drop(*drop_r)
         p = _postings(postings, scope)
-        j = j.join(p, (j["invoice"] == p["_p_inv"]) & _scope_equal(j, p, scope, "_p_"), "left")
+
+        def item_posting(left: DataFrame, right: DataFrame) -> Column:
+            return (left["invoice"] == right["_p_inv"]) & _scope_equal(left, right, scope, "_p_")
+
+        j = outer_in_parts(j, p, item_posting, ["_p_inv", *[f"_p_{c}" for c in scope]])
         j = j.drop("_p_inv", *[f"_p_{c}" for c in scope])
         return j.withColumn("in_window", in_window_flag())
     rp = _renamed_runs(runs_with_postings(runs, postings, mode, scope), scope)
-    j = items.join(rp, _item_run_condition(items, rp, scope), "left").drop(*drop_r, "_rid")
+    j = outer_in_parts(items, rp, item_run, run_keys).drop(*drop_r, "_rid")
     return expand_copies(j)

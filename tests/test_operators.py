@@ -141,3 +141,22 @@ def test_walk_files_lists_files_only(spark):
     src = [Source("A", "P", "records", "B", "w/", root + "/", "window")]
     kept = sorted(os.path.basename(r["path"]) for r in select_listed_files(listing, src, "2022-12").collect())
     assert kept == ["_u.pdf", "a.pdf", "empty.pdf"]
+
+
+def test_hot_invoice_matches_brute_force(spark):
+    """One invoice carries most runs and postings; the result equals a pairwise count done in Python."""
+    runs_rows = [("7", day(1 + i % 5), day(1 + i % 5 + i % 3)) for i in range(60)] + [("8", day(2), day(4))]
+    post_rows = [("7", day(1 + j % 9), f"C{j}", "d") for j in range(45)] + [("8", day(3), "X", "d")]
+    items_rows = [("7", day(n), p, "Q", "B") for n in range(1, 8) for p in ("P1", "P2")] + [("8", day(2), "P1", "Q", "B"), ("9", day(1), "P1", "Q", "B")]
+    items = spark.createDataFrame(items_rows, "invoice string, file_date date, payer string, process string, bot_name string")
+    posts = spark.createDataFrame(post_rows, "invoice string, post_date date, code string, code_desc string")
+    got = match_evidence(items, _runs(spark, runs_rows), posts, "window").count()
+    expected = 0
+    for inv, fd, _, _, _ in items_rows:
+        runs_here = [r for r in runs_rows if r[0] == inv and r[1] == fd]
+        if not runs_here:
+            expected += 1
+        for r in runs_here:
+            hits = sum(1 for p in post_rows if p[0] == inv and r[1] <= p[1] <= r[2])
+            expected += max(hits, 1)
+    assert got == expected
