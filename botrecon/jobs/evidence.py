@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from botrecon.jobs.common import AUTO_BUNDLING, DEFAULT_PERIOD, RECORDS_PROFILE, Audit
 from botrecon.plans.artifacts import artifact_counts as count_plan
-from botrecon.plans.items import bundling_items, records_items
+from botrecon.plans.items import bundling_items_from_denied, denied_profile_lines, records_items
 from botrecon.plans.postings import PREPARED_COLUMNS, allowed_codes, prepare_family_postings, prepare_postings
 from botrecon.plans.reconcile import reconcile
 from botrecon.plans.runs import prepare_bot_runs
@@ -27,12 +28,14 @@ def items_stage(a: Audit, profile: str, period: str, reuse: bool = False, refres
     """Stored work items of a profile and period (records or bundling layout by the profile's variant)."""
     p = a.profile(profile)
 
-    def build() -> DataFrame:
-        if p.variant == "bundling":
-            return bundling_items(a.table("work_lines"), a.table("payer_tools"), p, period)
-        return records_items(a.table("work_lines"), p, period)
-
-    return a.stage("work_items", profile, period, build, reuse, refresh)
+    if p.variant != "bundling":
+        return a.stage("work_items", profile, period, lambda: records_items(a.table("work_lines"), p, period), reuse, refresh)
+    # The denied lines feed both the code lists and the distinct items: read them once, keep them for both.
+    denied = denied_profile_lines(a.table("work_lines"), p, period).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return a.stage("work_items", profile, period, lambda: bundling_items_from_denied(denied, a.table("payer_tools")), reuse, refresh)
+    finally:
+        denied.unpersist()
 
 
 def runs_stage(a: Audit, profile: str, period: str, reuse: bool = False, refresh: bool = False) -> DataFrame:

@@ -66,8 +66,17 @@ def bundling_items(lines: DataFrame, payer_tools: DataFrame, profile: Profile, p
     denied lines of the period, payer not in the group; an invoice under two
     payers therefore gives two rows with the same list.
     """
+    return bundling_items_from_denied(denied_profile_lines(lines, profile, period), payer_tools)
+
+
+def denied_profile_lines(lines: DataFrame, profile: Profile, period: str) -> DataFrame:
+    """The profile's work lines of the period denied as unbundled, with invoice key and file date."""
     rows = scan_work_files(lines, profile, period, name_filter=False)
-    denied = filter_denied(rows).withColumn("invoice", invoice_key("invoice"))
+    return filter_denied(rows).withColumn("invoice", invoice_key("invoice"))
+
+
+def bundling_items_from_denied(denied: DataFrame, payer_tools: DataFrame) -> DataFrame:
+    """Bundling items from already selected denied lines (see :func:`bundling_items`)."""
     lists = denied_code_lists(denied)
     items = denied.select("invoice", "file_date", "payer", "cpt_list").distinct()
     l = lists.select(F.col("invoice").alias("_g_inv"), F.col("file_date").alias("_g_date"), "denied_list")
