@@ -48,3 +48,12 @@ def test_unseen_values_score_as_extra_code(spark):
     out = model.transform(rows).select("status", "category", "comment").collect()[0]
     labels = {r["status"] for r in a.table("training").select("status").distinct().collect()}
     assert out["status"] in labels
+
+
+def test_summary_report_names(spark):
+    from botrecon.jobs import audit
+
+    cols = audit.audit_summary_report(spark, data_dir("sf0.001")).columns
+    assert cols[:2] == ["Invoice", "file_date"] and "bot_name" not in cols
+    assert {"SHS Start", "SHS End", "SHS Status", "Retrieval Description", "PIC Date", "PIC Code", "PIC Desc"} <= set(cols)
+    assert cols[-3:] == ["status", "category", "comment"]
