@@ -27,25 +27,41 @@ from botrecon.sources.store import read_periods, remove_dir, write_stage
 def items_stage(a: Audit, profile: str, period: str, reuse: bool = False, refresh: bool = False) -> DataFrame:
     """Stored work items of a profile and period (records or bundling layout by the profile's variant)."""
     p = a.profile(profile)
-
     if p.variant != "bundling":
-        return a.stage("work_items", profile, period, lambda: records_items(a.table("work_lines"), p, period), reuse, refresh)
+        def build_records() -> DataFrame:
+            return records_items(a.table("work_lines"), p, period)
+
+        return a.stage("work_items", profile, period, build_records, reuse, refresh)
     # The denied lines feed both the code lists and the distinct items: read them once, keep them for both.
     denied = denied_profile_lines(a.table("work_lines"), p, period).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def build_bundling() -> DataFrame:
+        return bundling_items_from_denied(denied, a.table("payer_tools"))
+
     try:
-        return a.stage("work_items", profile, period, lambda: bundling_items_from_denied(denied, a.table("payer_tools")), reuse, refresh)
+        return a.stage("work_items", profile, period, build_bundling, reuse, refresh)
     finally:
         denied.unpersist()
 
 
 def runs_stage(a: Audit, profile: str, period: str, reuse: bool = False, refresh: bool = False) -> DataFrame:
+    """Stored runs of the profile's bots for the period, with typed times."""
     p = a.profile(profile)
-    return a.stage("bot_runs", profile, period, lambda: prepare_bot_runs(a.table("bot_runs"), p, period), reuse, refresh)
+
+    def build() -> DataFrame:
+        return prepare_bot_runs(a.table("bot_runs"), p, period)
+
+    return a.stage("bot_runs", profile, period, build, reuse, refresh)
 
 
 def counts_stage(a: Audit, profile: str, period: str, reuse: bool = False, refresh: bool = False) -> DataFrame:
+    """Stored file counts of the profile's output folders for the period."""
     p = a.profile(profile)
-    return a.stage("artifact_counts", profile, period, lambda: count_plan(a.table("artifacts"), p, period), reuse, refresh)
+
+    def build() -> DataFrame:
+        return count_plan(a.table("artifacts"), p, period)
+
+    return a.stage("artifact_counts", profile, period, build, reuse, refresh)
 
 
 def postings_for(a: Audit, profile: str, period: str, code_filter: str = "allow_list") -> DataFrame:
