@@ -8,6 +8,7 @@ executor never recomputes more than one stage.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -88,9 +89,12 @@ def build_evidence(
     mode = mode or a.profile(profile).match_mode
 
     def build() -> DataFrame:
-        items = items_stage(a, profile, period, reuse, refresh)
-        runs = runs_stage(a, profile, period, reuse, refresh)
-        counts = counts_stage(a, profile, period, reuse, refresh)
+        # The three input stages are independent: write them as concurrent Spark jobs.
+        for name in ("work_lines", "bot_runs", "artifacts", "payer_tools"):
+            a.table(name)
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [pool.submit(stage, a, profile, period, reuse, refresh) for stage in (items_stage, runs_stage, counts_stage)]
+            items, runs, counts = (j.result() for j in jobs)
         return reconcile(items, runs, postings_for(a, profile, period, code_filter), counts, mode)
 
     return a.stage(table, profile, period, build, reuse, refresh)
