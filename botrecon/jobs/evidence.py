@@ -186,7 +186,11 @@ def evidence_backfill(spark: SparkSession, root: str, periods: list[str] | None
     combined.write.partitionBy("period").parquet(run_dir)
     full = StructType([*RECORDS_EVIDENCE.fields, StructField("period", StringType(), True)])
     stored = spark.read.schema(full).parquet(run_dir)
-    for p in periods:
-        write_stage(stored.where(F.col("period") == p).drop("period"), a.stage_dir("evidence", RECORDS_PROFILE, p))
+
+    def store(p: str) -> DataFrame:
+        return write_stage(stored.where(F.col("period") == p).drop("period"), a.stage_dir("evidence", RECORDS_PROFILE, p))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(periods)))) as pool:
+        list(pool.map(store, periods))
     remove_dir(spark, run_dir)
     return stored_evidence(a, periods=periods)
