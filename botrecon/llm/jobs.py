@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botrecon.llm import decontaminate, language, packing, pages, token_files
+from botrecon.llm import decontaminate, language, near_duplicates, packing, pages, token_files
 from botrecon.llm.storage import new_folder
 
 
@@ -40,3 +40,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_pages(spark.read.parquet(f"{root}/pages.parquet"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near-duplicate documents that each document belongs to."""
+    return near_duplicates.similar_documents(spark.read.parquet(f"{root}/documents.parquet"))

@@ -41,6 +41,8 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = keeps_space
+        self.mark = "\t" if keeps_space else " \0 "
+        (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {"": b""}
 
     def chunks(self, text: str) -> list[str]:
@@ -49,15 +51,20 @@ class ChunkEncoder:
         return WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
 
     def learn(self, chunks: list[str]) -> None:
-        """Encode new chunks, many to a call."""
-        rows = [chunks[i : i + 1000] for i in range(0, len(chunks), 1000)]
-        for row, coded in zip(rows, self.tokenizer.encode_batch(rows, is_pretokenized=True, add_special_tokens=False)):
-            ids = array("I", coded.ids).tobytes()
-            ends = 4 * np.cumsum(np.bincount(np.array(coded.word_ids, dtype=np.int64), minlength=len(row)))
-            start = 0
-            for chunk, end in zip(row, ends.tolist()):
-                self.known[chunk] = ids[start:end]
-                start = end
+        """Encode new chunks: many to a call, parted by a character whose id stands alone, and the few that hold it one by one."""
+        mark = self.mark.strip(" ")
+        alone = [c for c in chunks if mark in c or c[-1].isspace()]
+        rest = [c for c in chunks if not (mark in c or c[-1].isspace())] if alone else chunks
+        for i in range(0, len(rest), 100):
+            row = rest[i : i + 100]
+            ids = np.array(self.tokenizer.encode(self.mark.join(row), add_special_tokens=False).ids, dtype="<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)).tolist()
+            raw, start = ids.tobytes(), 0
+            for chunk, end in zip(row, ends, strict=True):
+                self.known[chunk] = raw[4 * start : 4 * end]
+                start = end + 1
+        for chunk, coded in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False)):
+            self.known[chunk] = array("I", coded.ids).tobytes()
 
     def encode_group(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > MAX_CHUNKS:

@@ -26,8 +26,10 @@ def test_chunks_give_the_ids_of_whole_texts(tokenizers, name, keeps):
     encoder = ChunkEncoder(f"{tokenizers}/{name}", keeps)
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(st.sampled_from(list("aZ'sé1 .,\n\t  ́\x1c\x85漢")) | st.characters(exclude_categories=["Cs"]), max_size=40))
+    @given(st.text(st.sampled_from(list("aZ'sé1 .,\n\t  ́\x1c\x85漢\0")) | st.characters(exclude_categories=["Cs"]), max_size=40))
     def check(text):
+        encoder.known.clear()
+        encoder.known[""] = b""
         assert np.frombuffer(next(encoder.encode_group([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
     check()
