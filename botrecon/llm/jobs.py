@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botrecon.llm import decontaminate, language, near_duplicates, packing, pages, token_files
+from botrecon.llm import decontaminate, language, near_duplicates, nearest, packing, pages, token_files
 from botrecon.llm.storage import new_folder
 
 
@@ -45,3 +45,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The component of near-duplicate documents that each document belongs to."""
     return near_duplicates.similar_documents(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return nearest.search(vectors, vectors.where("vec_id % 50 = 0"))
