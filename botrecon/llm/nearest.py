@@ -3,7 +3,7 @@
 Both halves of every unit vector are quantised separately, so two small
 codebooks make a fine grid of cells.  A query visits cells in order of the
 summed distance of their two centroids, which a heap yields one by one, until
-they hold enough vectors; those are ranked by their exact cosine.
+they hold enough vectors; these are ranked by their exact cosine.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ from botrecon.llm.storage import stored
 
 # Vectors that the codebooks are fitted on (expected number; drawn by a hash of the vector).
 SAMPLE_ROWS = 20_000
-VECTORS_PER_CELL = 16
-# A query looks at cells until they hold this many vectors.
-CANDIDATES = 3_000
-# Vectors of a cell that are kept together; fuller cells are split.
-BLOCK_ROWS = 1_024
+VECTORS_PER_CELL = 3
+# A query looks at cells until they hold this share of all vectors.  Vectors without clusters need a share as large as
+# this for nine tenths of the true neighbours; clustered ones are served by far less.
+SHARE = 0.35
+# Vectors of neighbouring cells that are compared together, and queries that are.
+BLOCK_ROWS, BLOCK_QUERIES = 1_024, 256
+# Scores that agree to this many digits are ties.
+TIE_DIGITS = 12
 
 
 def k_means(points: np.ndarray, k: int, steps: int = 12, seed: int = 7) -> np.ndarray:
@@ -45,13 +48,13 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids**2).sum(axis=1)
 
 
-def nearest_cells(left: np.ndarray, right: np.ndarray, held: np.ndarray, enough: int) -> list[int]:
-    """Cells that hold vectors, by summed centroid distance, until they hold ``enough`` of them."""
+def nearest_cells(left: np.ndarray, right: np.ndarray, held: np.ndarray, enough: int) -> tuple[list[int], float]:
+    """Cells that hold vectors, by summed centroid distance, until they hold ``enough`` of them; and the last distance."""
     first, second = np.argsort(left, kind="stable").tolist(), np.argsort(right, kind="stable").tolist()
     heap = [(left[first[0]] + right[second[0]], 0, 0)]
-    cells, found = [], 0
+    cells, found, limit = [], 0, 0.0
     while heap and found < enough:
-        _, i, j = heapq.heappop(heap)
+        limit, i, j = heapq.heappop(heap)
         cell = first[i] * len(second) + second[j]
         if held[cell]:
             cells.append(cell)
@@ -60,12 +63,15 @@ def nearest_cells(left: np.ndarray, right: np.ndarray, held: np.ndarray, enough:
             heapq.heappush(heap, (left[first[i + 1]] + right[second[0]], i + 1, 0))
         if j + 1 < len(second):
             heapq.heappush(heap, (left[first[i]] + right[second[j + 1]], i, j + 1))
-    return cells
+    return cells, limit
+
+
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
 def _units(batch: pa.RecordBatch) -> np.ndarray:
-    column = batch.column("embedding")
-    vectors = column.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    vectors = _vectors(batch)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -92,7 +98,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (size["size"] if size else 0))
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates: int = CANDIDATES) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = SHARE) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` (cosine) of the ``k`` nearest found for every query but itself.
 
     Both tables hold ``vec_id`` and ``embedding``; ties go to the smaller ``vec_id``.  Vectors that are null, zero, of
@@ -106,8 +112,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates: int =
     entries = stored(entries.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     asked = stored(usable(queries).groupBy("embedding", "vec_id").agg(F.lit(1)).select("embedding", F.col("vec_id").alias("query_id")), "queries")
     found = "query_id long, rank int, vec_id long, score double"
-    rows = entries.count()
-    if not rows or not asked.count():
+    rows, n_asked = entries.count(), asked.count()
+    if not rows or not n_asked:
         return spark.createDataFrame([], found)
 
     part = min(1.0, SAMPLE_ROWS / rows)
@@ -117,43 +123,55 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates: int =
 
     def assign(batches):
         for batch in batches:
-            left, right = books.value.distances(_units(batch))
-            cells = left.argmin(axis=1) * right.shape[1] + right.argmin(axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), pa.array(cells)], ["vec_id", "embedding", "cell"])
+            left, right = (d.argmin(axis=1) for d in books.value.distances(_units(batch)))
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("embedding"), pa.array(left), pa.array(right)], ["vec_id", "embedding", "l", "r"])
 
-    placed = stored(entries.select("vec_id", "embedding").mapInArrow(assign, "vec_id long, embedding array<double>, cell long"), "cells")
-    for row in placed.groupBy("cell").count().toLocalIterator():
-        index.held[row["cell"]] = row["count"]
+    placed = stored(entries.select("vec_id", "embedding").mapInArrow(assign, "vec_id long, embedding array<double>, l long, r long"), "cells")
+    k_right = len(index.right)
+    for row in placed.groupBy("l", "r").count().toLocalIterator():
+        index.held[row["l"] * k_right + row["r"]] = row["count"]
     filled = spark.sparkContext.broadcast(index)
+    together = max(1, BLOCK_ROWS // (VECTORS_PER_CELL * k_right))  # left codes of a block
 
     def probe(batches):
         for batch in batches:
-            left, right = filled.value.distances(_units(batch))
-            cells = [nearest_cells(a, b, filled.value.held, candidates) for a, b in zip(left, right)]
-            yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("embedding"), pa.array(cells, pa.list_(pa.int64()))], ["query", "embedding", "cells"])
+            rows_of = [nearest_cells(a, b, filled.value.held, math.ceil(share * rows)) for a, b in zip(*filled.value.distances(_units(batch)))]
+            blocks = [np.unique(np.array(cells, np.int64) // k_right // together) for cells, _ in rows_of]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("query"), batch.column("embedding"), pa.array([limit for _, limit in rows_of]), pa.array(blocks, pa.list_(pa.int64()))],
+                ["query", "embedding", "reach", "blocks"],
+            )
 
     distinct = asked.groupBy("embedding").agg(F.min("query_id").alias("query"))
-    probes = distinct.select("query", "embedding").mapInArrow(probe, "query long, embedding array<double>, cells array<long>")
-    probes = probes.select("query", F.col("embedding").alias("asked"), F.explode("cells").alias("cell"))
-    slices = F.ceil(F.count("*").over(W.partitionBy("cell")) / BLOCK_ROWS)
-    blocks = placed.withColumn("slice", F.pmod(F.xxhash64("vec_id"), slices)).groupBy("cell", "slice")
-    blocks = blocks.agg(F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("embedding")).alias("held"))
+    probes = distinct.select("query", "embedding").mapInArrow(probe, "query long, embedding array<double>, reach double, blocks array<long>")
+    probes = probes.select("query", "embedding", "reach", F.explode("blocks").alias("block"))
+    groups = probes.groupBy("block", F.pmod(F.xxhash64("query"), F.lit(n_asked // BLOCK_QUERIES + 1)).alias("part"))
+    groups = groups.agg(F.collect_list(F.struct("query", "reach", "embedding")).alias("asked")).select("block", "asked")
+    placed = placed.withColumn("block", F.floor(F.col("l") / together))
+    slices = F.ceil(F.count("*").over(W.partitionBy("block")) / BLOCK_ROWS)
+    blocks = placed.withColumn("part", F.pmod(F.xxhash64("vec_id"), slices)).groupBy("block", "part")
+    blocks = blocks.agg(F.collect_list(F.struct("vec_id", "l", "r", "embedding")).alias("held")).select("block", "held")
 
     def rank(batches):
+        books = filled.value
         for batch in batches:
-            asked = batch.column("asked").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            held = batch.column("held").flatten().to_numpy(zero_copy_only=False).reshape(-1, asked.shape[1])
-            ids = batch.column("ids").flatten().to_numpy(zero_copy_only=False)
-            row = np.repeat(np.arange(batch.num_rows), batch.column("ids").value_lengths().to_numpy(zero_copy_only=False))
-            score = np.einsum("ij,ij->i", held, asked[row]) / (np.linalg.norm(held, axis=1) * np.linalg.norm(asked, axis=1)[row])
-            order = np.lexsort((ids, -score, row))
-            counts = np.bincount(row, minlength=batch.num_rows)
-            best = order[np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) < k + 1]
-            query = batch.column("query").to_numpy(zero_copy_only=False)[row[best]]
-            yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids[best]), pa.array(score[best])], ["query", "vec_id", "score"])
-
-    scored = probes.join(blocks, "cell").select("query", "asked", "ids", "held").mapInArrow(rank, "query long, vec_id long, score double")
-    nearest = W.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+            for asked, held in zip(batch.column("asked"), batch.column("held")):
+                asked, held = (pa.RecordBatch.from_struct_array(x.values) for x in (asked, held))
+                wanted, units = _units(asked), _units(held)
+                left, right = books.distances(wanted)
+                cell = left[:, held.column("l").to_numpy()] + right[:, held.column("r").to_numpy()]
+                score = np.where(cell <= asked.column("reach").to_numpy()[:, None] + 1e-9, (wanted @ units.T).round(TIE_DIGITS), -np.inf)
+                ids = held.column("vec_id").to_numpy()
+                by_id = np.argsort(ids)
+                best = by_id[np.argsort(-score[:, by_id], axis=1, kind="stable")[:, : k + 1]]
+                seen = np.isfinite(np.take_along_axis(score, best, axis=1)).ravel()
+                a, b = _vectors(asked), _vectors(held)[best]
+                near = np.einsum("qd,qkd->qk", a, b) / (np.linalg.norm(a, axis=1)[:, None] * np.linalg.norm(b, axis=2))
+                query = np.repeat(asked.column("query").to_numpy(), best.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(x[seen]) for x in (query, ids[best].ravel(), near.ravel())], ["query", "vec_id", "score"])
+
+    scored = groups.join(blocks, "block").select("asked", "held").mapInArrow(rank, "query long, vec_id long, score double")
+    nearest = W.partitionBy("query").orderBy(F.round("score", TIE_DIGITS).desc(), "vec_id")
     top = scored.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
     lists = top.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found"))
     each = asked.join(distinct, "embedding").select("query_id", "query").join(lists, "query")

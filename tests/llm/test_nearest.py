@@ -17,7 +17,7 @@ def brute_force(rows, queries, k):
     return out
 
 
-def test_small_tables_are_searched_exactly(spark):
+def test_a_search_of_all_cells_is_exact(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).round(2).tolist(), 0) for i in range(300)]
     rows += [(300 + i, rows[10][1], 0) for i in range(40)]
@@ -25,7 +25,7 @@ def test_small_tables_are_searched_exactly(spark):
     vectors = spark.createDataFrame([*rows, rows[0]], SCHEMA)
     asked = vectors.where("vec_id % 10 = 0")
     got = {}
-    for r in search(vectors, asked).orderBy("query_id", "rank").collect():
+    for r in search(vectors, asked, share=1.0).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     want = brute_force(rows, range(0, 410, 10), 5)
     assert got.keys() == want.keys()
@@ -40,7 +40,7 @@ def test_recall_when_few_cells_are_visited(spark):
     centres = rng.normal(size=(40, 8))
     rows = [(i, (centres[i % 40] + rng.normal(size=8) * 0.4).tolist(), 0) for i in range(4000)]
     vectors = spark.createDataFrame(rows, SCHEMA)
-    got = {(r.query_id, r.vec_id) for r in search(vectors, vectors.where("vec_id % 50 = 0"), candidates=600).collect()}
+    got = {(r.query_id, r.vec_id) for r in search(vectors, vectors.where("vec_id % 50 = 0"), share=0.3).collect()}
     want = {(q, i) for q, near in brute_force(rows, range(0, 4000, 50), 5).items() for i, _ in near}
     assert len(got & want) / len(want) >= 0.9
 
@@ -49,6 +49,7 @@ def test_cells_come_in_order_of_summed_distance():
     rng = np.random.default_rng(1)
     left, right, held = rng.random(9), rng.random(7), rng.integers(0, 3, 63)
     order = [c for c in np.argsort((left[:, None] + right).ravel()) if held[c]]
-    assert nearest_cells(left, right, held, 10**9) == order
-    enough = nearest_cells(left, right, held, 12)
+    assert nearest_cells(left, right, held, 10**9) == (order, max(left) + max(right))
+    enough, limit = nearest_cells(left, right, held, 12)
+    assert limit == (left[:, None] + right).ravel()[enough[-1]]
     assert enough == order[: len(enough)] and held[enough].sum() >= 12 > held[enough[:-1]].sum()
