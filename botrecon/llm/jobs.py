@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botrecon.llm import decontaminate, language, near_duplicates, nearest, packing, pages, token_files
+from botrecon.llm import decontaminate, language, lines, near_duplicates, nearest, packing, pages, repeats, token_files
 from botrecon.llm.storage import new_folder
 
 
@@ -51,3 +51,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, searched among all."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return nearest.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without lines that repeat earlier ones."""
+    found = lines.without_repeated_lines(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    return found.select("doc_id", "text", "removed_lines")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without long strings that also occur elsewhere."""
+    return repeats.repeat_digests(repeats.without_repeats(spark.read.parquet(f"{root}/documents.parquet")))
