@@ -3,12 +3,15 @@
 Equal lines are found by hash.  Two lines within ``edits`` edits must share one
 of the ``edits + 1`` segments of the shorter one, near its old place.  So every
 line is indexed by its segments and probed with its own substrings at the
-places that its length and the shorter line's allow; pairs that meet are
+places that its length and the shorter line's allow.  The same is done with what
+lies outside the shared segment, until little is left; pairs that still meet are
 checked with a bit-parallel edit distance on the band around the diagonal.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +25,8 @@ from botrecon.operators.lookups import checked_broadcast
 EDITS = 1
 # Shorter lines say too little to be copies of each other.
 MIN_BYTES = 20
+# Times that what two lines don't share yet is split again; each halves it or better.
+ROUNDS = 6
 MARGIN = np.frombuffer(b" \t\r", np.uint8)
 
 
@@ -111,8 +116,15 @@ def read_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, line long, id long")
 
 
+def _shared(entries: DataFrame, name: str) -> DataFrame:
+    """Entries whose key belongs to more than one line."""
+    key = W.partitionBy("key")
+    several = entries.select("*", F.min("id").over(key).alias("low"), F.max("id").over(key).alias("high")).where("low != high")
+    return stored(several.drop("low", "high"), name)
+
+
 def meeting_lines(docs: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a``-``b`` of different lines that meet in a segment key."""
+    """``id`` of the lines that share a segment key with another line."""
 
     def index(batches):
         seen: set[int] = set()  # copies within a task are indexed once
@@ -124,15 +136,47 @@ def meeting_lines(docs: DataFrame, edits: int) -> DataFrame:
                     new[k] = line not in seen
                     seen.add(line)
                 own.start, own.end, own.id = own.start[new], own.end[new], own.id[new]
-                keys, owner, probe = segment_keys(own, edits)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.id[owner].view(np.int64)), pa.array(probe)], ["key", "id", "probe"])
+                keys, owner, _ = segment_keys(own, edits)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.id[owner].view(np.int64))], ["key", "id"])
 
-    key = W.partitionBy("key")
-    entries = docs.select("text").mapInArrow(index, "key long, id long, probe boolean")
-    entries = entries.select("*", *[f("id").over(key).alias(n) for n, f in (("low", F.min), ("high", F.max))]).where("low != high")
-    met = stored(entries.select("key", "id", "probe").distinct(), "line-keys")
-    held = met.where("NOT probe").select("key", F.col("id").alias("b"))
-    pairs = met.where("probe").select("key", F.col("id").alias("a")).join(held, "key").where("a != b")
+    return _shared(docs.select("text").mapInArrow(index, "key long, id long"), "line-keys").select("id").distinct()
+
+
+def split_rest(key: int, rest: bytes, less: int | None, edits: int) -> list[tuple[int, bytes]]:
+    """Keys and rests after one more segment is matched; ``less`` is what the other line is shorter by, None for an indexed line."""
+    size, out = len(rest) - (less or 0), []
+    for segment in range(edits + 1):
+        first, last = segment * size // (edits + 1), (segment + 1) * size // (edits + 1)
+        left, right = segment, edits - segment
+        for shift in [0] if less is None else range(max(-left, less - right), min(left, less + right) + 1):
+            if first + shift >= 0 and last + shift <= len(rest):
+                said = hashlib.blake2b(rest[first + shift : last + shift], digest_size=8, key=b"%d %d" % (key, segment)).digest()
+                out.append((int.from_bytes(said, "little", signed=True), rest[: first + shift] + rest[last + shift :]))
+    return out
+
+
+def candidate_pairs(texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs ``a``-``b`` of lines that agree segment by segment until next to nothing is left.
+
+    Lines that share one segment can be many, such as copies of a passage with different words in it.  What lies outside
+    the shared segment is still within ``edits`` edits, so it is split and matched again, ``ROUNDS`` times.
+    """
+    schema = "key long, rest binary, id long, less int"
+
+    def narrow(batches):
+        for batch in batches:
+            rows = [(key, rest, r["id"], r["less"]) for r in batch.to_pylist() for key, rest in split_rest(r["key"], r["rest"], r["less"], edits)]
+            columns = list(zip(*rows)) or [[]] * 4
+            types = [pa.int64(), pa.binary(), pa.int64(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "rest", "id", "less"])
+
+    less = F.explode(F.array(F.lit(None).cast("int"), *[F.lit(n) for n in range(edits + 1)]))
+    entries = texts.select(F.col("text").cast("binary").alias("rest"), "id", less.alias("less"))
+    entries = entries.select((F.octet_length("rest") - F.coalesce("less", F.lit(0))).cast("long").alias("key"), "rest", "id", "less")
+    for _ in range(ROUNDS):
+        entries = _shared(entries.mapInArrow(narrow, schema), "line-rests")
+    held = entries.where("less IS NULL").select("key", F.col("id").alias("b")).distinct()
+    pairs = entries.where("less IS NOT NULL").select("key", F.col("id").alias("a")).distinct().join(held, "key").where("a != b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -141,13 +185,12 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     lines = stored(read_lines(docs), "lines")
     first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    pairs = stored(meeting_lines(docs, edits), "line-pairs")
-
-    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    places = stored(first.join(met, "id").select("first.doc_id", "first.line", "id"), "line-places")
+    places = stored(first.join(meeting_lines(docs, edits), "id").select("first.doc_id", "first.line", "id"), "line-places")
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("wanted"))
     texts = docs.join(checked_broadcast(wanted, rows_of=places), "doc_id").select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("w"))
     texts = texts.select("w.id", F.btrim(F.element_at("all", (F.col("w.line") + 1).cast("int")), F.lit(" \t\r")).alias("text")).dropDuplicates(["id"])
+    texts = stored(texts, "line-texts")
+    pairs = candidate_pairs(texts, edits)
 
     def verify(batches):
         for batch in batches:
