@@ -3,8 +3,9 @@
 Documents of equal sets are one class.  Two classes can only be similar if the
 first quarter of their shingles, in any fixed order of all shingles, share one.
 The join applies this under several orders: the first order's leading shingles
-find candidates through an index, and a candidate pair must also share leading
-shingles under every other order before its sets are compared in full.  All
+find candidates through an index.  Bitmaps of the sets rule out most chance
+meetings, and what is left must also share leading shingles under every other
+order before its sets are compared in full.  All
 orders put shingles that occur often in the corpus last, so passages that many
 documents share create no candidates.
 
@@ -24,11 +25,12 @@ from pyspark.sql import functions as F
 from botrecon.llm.components import connected
 from botrecon.llm.hashing import mixed, shingle_sets, text_groups
 from botrecon.llm.storage import stored
+from botrecon.operators.lookups import checked_broadcast
 
 PERCENT = 75
 # Counters of shingle frequency; shingles that share a counter share its rank.
-COUNTERS = 1 << 18
-BLOCK = 1 << 12
+COUNTERS = 1 << 21
+BLOCK = 1 << 15
 ORDERS = (0x51ED270B, 0x2545F491, 0x9E6C63D1)
 
 
@@ -51,8 +53,27 @@ def leading(values: np.ndarray, counts: np.ndarray, rank: np.ndarray, order: int
     return values[keep], doc[keep]
 
 
+def bitmaps(values: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """A bit for every shingle of a text, in a map of at least twice as many bits (a power of two)."""
+    out = []
+    for own in np.split(values, np.cumsum(counts)[:-1]):
+        bits = np.zeros(max(64, 1 << (2 * len(own) - 1).bit_length() if len(own) else 0), bool)
+        bits[(own % np.uint64(len(bits))).astype(np.int64)] = True
+        out.append(np.packbits(bits).tobytes())
+    return out
+
+
+def may_be_similar(a: bytes, b: bytes, n_a: int, n_b: int) -> bool:
+    """Whether two sets can reach the similarity: every bit that only one map has is a shingle that the other set lacks."""
+    x, y = np.unpackbits(np.frombuffer(a, np.uint8)), np.unpackbits(np.frombuffer(b, np.uint8))
+    size = min(len(x), len(y))
+    x, y = x.reshape(-1, size).any(axis=0), y.reshape(-1, size).any(axis=0)
+    both = min(n_a - np.count_nonzero(x & ~y), n_b - np.count_nonzero(y & ~x))
+    return bool(100 * both >= PERCENT * (n_a + n_b - both))
+
+
 def read_sets(docs: DataFrame) -> DataFrame:
-    """Per document its set's size and id; and the corpus's shingle counters in blocks."""
+    """Per document its set's size, id and bitmap; and, without a bitmap's id, blocks of the corpus's shingle counters."""
 
     def read(batches):
         counters = np.zeros(COUNTERS, np.int64)
@@ -61,28 +82,26 @@ def read_sets(docs: DataFrame) -> DataFrame:
             for at, texts in text_groups(batch.column("text")):
                 values, counts = shingle_sets(texts)
                 counters += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-                none = pa.nulls(len(texts), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, len(texts)), pa.array(counts.astype(np.int64)), pa.array(set_id(values, counts)), none], ["doc_id", "n", "node", "counters"]
-                )
-        blocks = [(k, counters[k * BLOCK : (k + 1) * BLOCK].astype("<u4").tobytes()) for k in range(COUNTERS // BLOCK)]
+                columns = [ids.slice(at, len(texts)), pa.array(counts.astype(np.int64)), pa.array(set_id(values, counts)), pa.array(bitmaps(values, counts))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "node", "bits"])
         if counters.any():
+            blocks = [b.tobytes() for b in counters.astype("<u4").reshape(-1, BLOCK)]
             none = pa.nulls(len(blocks), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, pa.array([k for k, _ in blocks]), none, pa.array([b for _, b in blocks])], ["doc_id", "n", "node", "counters"])
+            yield pa.RecordBatch.from_arrays([none, pa.array(range(len(blocks)), pa.int64()), none, pa.array(blocks)], ["doc_id", "n", "node", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n long, node long, counters binary")
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, n long, node long, bits binary")
 
 
 def frequency_ranks(blocks: DataFrame) -> np.ndarray:
     """Rank of every counter from its total over the corpus: equal ranks for counts within a quarter of a doubling."""
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b.as_py(), "<u4").astype(np.int64) for b in table.column("counters"))
-        return pa.table({"n": table.column("n")[:1], "counters": [total.astype("<i8").tobytes()]})
+        total = sum(np.frombuffer(b.as_py(), "<u4").astype(np.int64) for b in table.column("bits"))
+        return pa.table({"n": table.column("n")[:1], "bits": [total.astype("<i8").tobytes()]})
 
     totals = np.zeros(COUNTERS, np.int64)
-    for row in blocks.select("n", "counters").groupBy("n").applyInArrow(add, "n long, counters binary").collect():
-        totals[row["n"] * BLOCK : (row["n"] + 1) * BLOCK] = np.frombuffer(row["counters"], "<i8")
+    for row in blocks.select("n", "bits").groupBy("n").applyInArrow(add, "n long, bits binary").collect():
+        totals[row["n"] * BLOCK : (row["n"] + 1) * BLOCK] = np.frombuffer(row["bits"], "<i8")
     return np.minimum(255, 4 * np.log2(1 + totals)).astype(np.uint8)
 
 
@@ -107,8 +126,26 @@ def index_entries(docs: DataFrame, rank) -> DataFrame:
     return docs.select("text").mapInArrow(index, "token long, node long, n int")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, rank) -> DataFrame:
-    """The pairs ``a``-``b`` of nodes whose sets are similar; ``texts`` has one text per node."""
+def possible_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a``-``b`` of classes whose bitmaps allow the similarity."""
+
+    def bound(batches):
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("bits_a", "bits_b", "n_a", "n_b")))
+            kept = [may_be_similar(*row) for row in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    return stored(pairs.mapInArrow(bound, "a long, b long"), "possible-pairs")
+
+
+def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rank) -> DataFrame:
+    """The pairs ``a``-``b`` of classes whose sets are similar."""
+    pairs = possible_pairs(pairs, classes)
+    met = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = stored(classes.select("node", "doc_id").join(met, "node"), "wanted")
+    texts = stored(docs.join(checked_broadcast(wanted), "doc_id").select("node", "text").dropDuplicates(["node"]), "texts")
 
     def compare(batches):
         for batch in batches:
@@ -133,7 +170,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, rank) -> DataFrame:
 
     one = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     two = one.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    return two.mapInArrow(compare, "a long, b long")
+    return stored(two.mapInArrow(compare, "a long, b long"), "links")
 
 
 def _in_reach(n: str, m: str) -> F.Column:
@@ -144,26 +181,25 @@ def _in_reach(n: str, m: str) -> F.Column:
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable over similar documents) of every document.
 
-    Documents without words link with nothing.  Repeated rows are each returned; a null id never names a component
-    unless all of its documents lack one.  An empty table gives no rows.
+    Documents without words link with nothing.  Repeated rows are each returned; documents without an id
+    link only with those of equal sets.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     read = stored(read_sets(docs), "sets")
-    sets = read.where("counters IS NULL").select("doc_id", "n", "node")
-    rank = spark.sparkContext.broadcast(frequency_ranks(read.where("counters IS NOT NULL")))
+    sets = read.where("node IS NOT NULL").select("doc_id", "n", "node")
+    rank = spark.sparkContext.broadcast(frequency_ranks(read.where("node IS NULL")))
     entries = index_entries(docs, rank).withColumn("many", F.count("*").over(W.partitionBy("token"))).where("many > 1")
     entries = stored(entries, "index")
 
-    weight = entries.groupBy("node").agg(F.sum("many").alias("weight"))
-    first = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(weight, "node").select("node", "doc_id")
-    texts = stored(docs.join(wanted, "doc_id").select("node", "text").dropDuplicates(["node"]), "texts")
+    classes = read.where("n > 0 AND node IS NOT NULL").groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "n", "bits")).alias("c"))
+    classes = stored(classes.select("node", "c.doc_id", "c.n", "c.bits"), "classes")
 
+    weight = entries.groupBy("node").agg(F.sum("many").alias("weight"))
     central = W.partitionBy("token")
     starred = entries.join(weight, "node").withColumn("pivot", F.max(F.struct("weight", "node", "n")).over(central))
     pairs = starred.where(_in_reach("n", "pivot.n")).select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
-    links = stored(similar_pairs(pairs, texts, rank), "links")
+    links = similar_pairs(pairs, classes, docs, rank)
     groups = connected(links)
 
     placed = entries.join(groups, "node", "left").select("token", "node", "n", F.coalesce("component", "node").alias("component"))
@@ -172,11 +208,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     other = apart.select("token", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")])
     rest = apart.join(other, "token").where((F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _in_reach("n", "n_b"))
     rest = rest.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
-    links = links.union(stored(similar_pairs(rest, texts, rank), "links"))
+    links = links.union(similar_pairs(rest, classes, docs, rank))
 
     groups = connected(links)
-    named = first.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id")).join(groups, "component")
-    named = first.join(named, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = classes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id")).join(groups, "component")
+    named = classes.join(named, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
     return sets.join(named, "node", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
