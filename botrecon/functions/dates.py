@@ -20,6 +20,9 @@ FOLDER_DATE = r"/([0-9]{2}_[0-9]{2}_[0-9]{2})/"
 # Run report time formats: US 12-hour clock, and ISO 24-hour clock.
 RUN_TIME_US = "M/d/yyyy h:mm:ss a"
 RUN_TIME_ISO = "yyyy-MM-dd HH:mm:ss"
+# The parser alone would also take three-digit days and signed years.
+RUN_TIME_US_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]\z"
+RUN_TIME_ISO_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +50,9 @@ def _ntz(text: Column, fmt: str) -> Column:
 def parse_run_time(text: Column | str) -> Column:
     """Run-report time: ``M/d/yyyy h:mm:ss AM|PM`` or ``yyyy-MM-dd HH:mm:ss``, as TIMESTAMP_NTZ."""
     t = _col(text)
-    return F.coalesce(_ntz(t, RUN_TIME_US), _ntz(t, RUN_TIME_ISO))
+    us = t.rlike(RUN_TIME_US_SHAPE)
+    iso = t.rlike(RUN_TIME_ISO_SHAPE)
+    return F.when(us, _ntz(t, RUN_TIME_US)).when(iso, _ntz(t, RUN_TIME_ISO))
 
 
 def parse_post_date(text: Column | str) -> Column:

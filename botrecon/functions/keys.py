@@ -44,4 +44,4 @@ def invoice_key(raw: Column | str) -> Column:
     """
     s = strip_key(raw)
     t = F.when(s.endswith(".0"), F.substring(s, F.lit(1), F.length(s) - 2)).otherwise(s)
-    return F.when(t.rlike("^[0-9]+$"), strip_leading_zeros(t))
+    return F.when(t.rlike(r"\A[0-9]+\z"), strip_leading_zeros(t))

@@ -23,11 +23,9 @@ from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botrecon.plans.profiles import collect_small
 from botrecon.plans.training import COUNT_INPUTS, LABELS, MISSING_TEXT, TEXT_INPUTS
 
 VOCAB_COLUMNS = TEXT_INPUTS + LABELS
-MAX_VOCAB_ROWS = 1_000_000
 MAX_DEPTH = 30
 SEED = 42
 HOLDOUT_FRACTION = 0.2
@@ -69,10 +67,9 @@ def vocabularies(rows: DataFrame) -> DataFrame:
 
 
 def vocabulary_arrays(vocab: DataFrame) -> dict[str, list[str]]:
-    """Vocabularies as ordered label lists, brought to the driver after a size check."""
-    rows = collect_small(vocab, MAX_VOCAB_ROWS)
+    """Vocabularies as ordered label lists, brought to the driver, as the saved model holds them."""
     out: dict[str, list[tuple[int, str]]] = {c: [] for c in VOCAB_COLUMNS}
-    for r in rows:
+    for r in vocab.toLocalIterator():
         out[r["column"]].append((r["code"], r["value"]))
     return {c: [v for _, v in sorted(vals)] for c, vals in out.items()}
 

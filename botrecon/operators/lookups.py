@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-_CHECKED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
 
 
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a table has at most ``max_rows`` rows (checked once per DataFrame object)."""
-    small = _CHECKED.get(df)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[df] = small
-    return small
+    """Whether a table has at most ``max_rows`` rows (checked once per DataFrame object and limit)."""
+    known = _CHECKED.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows_of: DataFrame | None = None) -> DataFrame:

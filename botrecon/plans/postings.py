@@ -12,14 +12,13 @@ from botrecon.functions.keys import invoice_key
 from botrecon.operators.filters import filter_code_family, filter_codes
 from botrecon.operators.lookups import join_code_dictionary
 from botrecon.operators.periods import restrict_periods
-from botrecon.plans.profiles import collect_small
 
 PREPARED_COLUMNS = ["invoice", "post_date", "code", "code_desc", "code_bot_type", "code_bot_name"]
 
 
 def allowed_codes(profile_codes: DataFrame, profile: str) -> list[str]:
     """The profile's allowed posting codes (a small configuration list)."""
-    rows = collect_small(profile_codes.where(F.col("profile") == profile).select("code").distinct())
+    rows = profile_codes.where(F.col("profile") == profile).select("code").distinct().collect()
     return sorted(r["code"] for r in rows)
 
 

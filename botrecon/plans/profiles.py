@@ -1,8 +1,8 @@
 """Audit profiles: which queues, folders, bots and codes one audit covers.
 
 The ``sources`` table has one row per process (work queue).  It is a small
-configuration table, so it is brought to the driver once, after checking its
-size, and turned into literal filters and lookups that Spark can push into the
+configuration table that grows with the queues, not with the data, so it is
+brought to the driver once and turned into literal filters and lookups that Spark can push into the
 scans.
 """
 
@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CONFIG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Source:
@@ -63,17 +61,9 @@ class Profile:
         return {s.process: s.bot_name for s in self.sources}
 
 
-def collect_small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> list:
-    """Collect a configuration table after proving it is small."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table has more than {max_rows} rows")
-    return rows
-
-
 def load_sources(sources: DataFrame) -> list[Source]:
     cols = list(Source.__dataclass_fields__)
-    return [Source(**{c: r[c] for c in cols}) for r in collect_small(sources.select(*cols))]
+    return [Source(**{c: r[c] for c in cols}) for r in sources.select(*cols).collect()]
 
 
 def load_profiles(sources: DataFrame) -> dict[str, Profile]:

@@ -1,8 +1,8 @@
-"""Merging batches of listed files into a stored counts table keyed by invoice, date and process.
+"""File counts kept current by merging batches of newly listed files.
 
-A batch's counts are added to the stored counts of its keys, or inserted for
-new keys.  Only the touched keys are written, as keyed updates, and a marker
-records each merged batch, so replaying a merged batch changes nothing.
+Each batch stores only its own counts, in a folder named by its id, and the
+current table is their sum.  So batches may come in any order, and a batch that
+was interrupted is simply written again.
 """
 
 from __future__ import annotations
@@ -11,33 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botrecon.schemas import ARTIFACT_COUNTS
-from botrecon.sources.store import list_subdirs
-from botrecon.streaming import keyed
+from botrecon.sources.store import is_complete, list_subdirs
 
 COUNT_KEY = ["invoice", "file_date", "process"]
 COUNTS = ["ack", "form_letter", "records"]
 
 
-def merged_batches(spark: SparkSession, base: str) -> set[int]:
-    return {int(n.split("=", 1)[1]) for n in list_subdirs(spark, f"{base}/merged") if n.startswith("batch=")}
-
-
 def merge_counts(spark: SparkSession, base: str, batch_id: int, counts: DataFrame) -> bool:
     """Add one batch of counts to the stored table; False when the batch was already merged."""
-    if batch_id in merged_batches(spark, base):
+    folder = f"{base}/counts/batch={batch_id}"
+    if is_complete(spark, folder):
         return False
-    stored = keyed.current(spark, base, ARTIFACT_COUNTS, COUNT_KEY)
-    keys = counts.select(*COUNT_KEY)
-    cond = None
-    for c in COUNT_KEY:
-        e = stored[c].eqNullSafe(keys[c])
-        cond = e if cond is None else cond & e
-    touched = stored.join(keys, cond, "left_semi")
-    totals = touched.unionByName(counts).groupBy(*COUNT_KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
-    keyed.write_batch(totals, keys, base, batch_id, ARTIFACT_COUNTS, COUNT_KEY)
-    spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(f"{base}/merged/batch={batch_id}")
+    counts.select(*ARTIFACT_COUNTS.fieldNames()).write.mode("overwrite").parquet(folder)
     return True
 
 
 def current_counts(spark: SparkSession, base: str) -> DataFrame:
-    return keyed.current(spark, base, ARTIFACT_COUNTS, COUNT_KEY)
+    """Counts per key over all finished batches."""
+    folders = [f"{base}/counts/{n}" for n in list_subdirs(spark, f"{base}/counts")]
+    done = [f for f in folders if is_complete(spark, f)]
+    if not done:
+        return spark.createDataFrame([], ARTIFACT_COUNTS)
+    totals = spark.read.schema(ARTIFACT_COUNTS).parquet(*done).groupBy(*COUNT_KEY)
+    return totals.agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS]).select(*ARTIFACT_COUNTS.fieldNames())

@@ -29,6 +29,12 @@ def test_invoice_key(spark):
     ]
 
 
+def test_malformed_keys_and_times_are_null(spark):
+    assert one_column(spark, ["123\n.0", "123\n"], invoice_key) == [None, "123"]
+    bad = ["12/001/2022 1:05:09 PM", "12/1/+12022 1:05:09 PM", "12/1/2022 1:05:09 PM\n"]
+    assert one_column(spark, bad, parse_run_time) == [None] * 3
+
+
 def test_strip_key_is_idempotent(spark):
     raw = ["  O&P Records\t", "EHR Direct", "　Dawnview ", None]
     once = one_column(spark, raw, strip_key)
