@@ -21,6 +21,8 @@ GROUP_CHARS = 1_000_000
 
 # A chunk starts at a space that a visible character follows; white space before it stays with the chunk on its left.
 SPACE_JOINS_WORD = re.compile(r"(?= \S)")
+# Where every white space stands alone before a visible character, chunks also end at both sides of a line break.
+UNEVEN_SPACE = re.compile(r"\s\s|\s\Z|\x1f")
 # str.split also parts texts at these four control characters, which encoders treat as visible.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -47,7 +49,9 @@ class ChunkEncoder:
 
     def chunks(self, text: str) -> list[str]:
         if self.keeps_space:
-            return SPACE_JOINS_WORD.split(text)
+            if UNEVEN_SPACE.search(text):
+                return SPACE_JOINS_WORD.split(text)
+            return text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
         return WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
 
     def learn(self, chunks: list[str]) -> None:
