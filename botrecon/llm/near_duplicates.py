@@ -11,7 +11,9 @@ documents share create no candidates.
 
 Components need no pair whose members are connected already.  So each index
 entry first compares its classes with one central class; only what is still
-apart is compared pair by pair.
+apart is compared pair by pair.  An entry pairs two classes only if its shingle
+can be the first that they share: its places in both sets must leave enough
+shingles for the similarity.
 """
 
 from __future__ import annotations
@@ -42,15 +44,16 @@ def set_id(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, mixed(sums[ends] - sums[ends - counts] + counts.astype(np.uint64)), np.uint64(0)).view(np.int64)
 
 
-def leading(values: np.ndarray, counts: np.ndarray, rank: np.ndarray, order: int, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's shingles that a similar text must share one of under an order, and the text of each."""
+def leading(values: np.ndarray, counts: np.ndarray, rank: np.ndarray, order: int, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's shingles that a similar text must share one of under an order, the text of each and its place there."""
     doc = np.repeat(np.arange(len(counts)), counts)
     key = (rank[values % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(56)) | (mixed(values ^ np.uint64(order)) >> np.uint64(8))
     place = np.lexsort((key, doc))
     within = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
     prefix = counts - -(-percent * counts // 100) + 1
-    keep = place[within < prefix[doc]]
-    return values[keep], doc[keep]
+    early = within < prefix[doc]
+    keep = place[early]
+    return values[keep], doc[keep], within[early]
 
 
 def bitmaps(values: np.ndarray, counts: np.ndarray) -> list[bytes]:
@@ -106,7 +109,7 @@ def frequency_ranks(blocks: DataFrame) -> np.ndarray:
 
 
 def index_entries(docs: DataFrame, rank) -> DataFrame:
-    """``token``, ``node`` and set size ``n`` for the leading shingles of every set under the first order."""
+    """``token``, ``node``, set size ``n`` and the token's ``place`` in the order for the leading shingles of every set under the first order."""
 
     def index(batches):
         seen: set[int] = set()  # copies within a task are indexed once
@@ -114,16 +117,17 @@ def index_entries(docs: DataFrame, rank) -> DataFrame:
             for _, texts in text_groups(batch.column("text")):
                 values, counts = shingle_sets(texts)
                 nodes = set_id(values, counts)
-                tokens, doc = leading(values, counts, rank.value, ORDERS[0])
+                tokens, doc, place = leading(values, counts, rank.value, ORDERS[0])
                 new = np.zeros(len(texts), bool)
                 for k, node in enumerate(nodes.tolist()):
                     new[k] = node not in seen
                     seen.add(node)
-                tokens, doc = tokens[new[doc]], doc[new[doc]]
+                tokens, doc, place = tokens[new[doc]], doc[new[doc]], place[new[doc]]
                 token = (tokens >> np.uint64(20)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(nodes[doc]), pa.array(counts[doc].astype(np.int32))], ["token", "node", "n"])
+                sizes = [pa.array(x.astype(np.int32)) for x in (counts[doc], place)]
+                yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(nodes[doc]), *sizes], ["token", "node", "n", "place"])
 
-    return docs.select("text").mapInArrow(index, "token long, node long, n int")
+    return docs.select("text").mapInArrow(index, "token long, node long, n int, place int")
 
 
 def possible_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -155,7 +159,7 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rank) -
                 values, counts = shingle_sets(part.column("text_a").to_pylist() + part.column("text_b").to_pylist())
                 heads = [[set() for _ in counts] for _ in ORDERS[1:]]
                 for sets, order in zip(heads, ORDERS[1:]):
-                    head, doc = leading(values, counts, rank.value, order)
+                    head, doc, _ = leading(values, counts, rank.value, order)
                     for one, own in zip(sets, np.split(head, np.cumsum(np.bincount(doc, minlength=len(counts)))[:-1])):
                         one.update(own.tolist())
                 own = np.split(values, np.cumsum(counts)[:-1])
@@ -173,9 +177,13 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, rank) -
     return stored(two.mapInArrow(compare, "a long, b long"), "links")
 
 
-def _in_reach(n: str, m: str) -> F.Column:
-    """Whether two sets' sizes allow the similarity."""
-    return (F.least(n, m) * 100) >= (F.greatest(n, m) * PERCENT)
+def _may_link(n: str, place: str, m: str, other_place: str) -> F.Column:
+    """Whether two sets can be similar if the token at these places is the first that they share: all before it is lost.
+
+    Every similar pair meets this at its first common token, so none is missed.
+    """
+    both = F.least(F.col(n) - F.col(place), F.col(m) - F.col(other_place)).cast("long")
+    return both * (100 + PERCENT) >= (F.col(n).cast("long") + F.col(m)) * PERCENT
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -197,16 +205,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     weight = entries.groupBy("node").agg(F.sum("many").alias("weight"))
     central = W.partitionBy("token")
-    starred = entries.join(weight, "node").withColumn("pivot", F.max(F.struct("weight", "node", "n")).over(central))
-    pairs = starred.where(_in_reach("n", "pivot.n")).select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    starred = entries.join(weight, "node").withColumn("pivot", F.max(F.struct("weight", "node", "n", "place")).over(central))
+    pairs = starred.where(_may_link("n", "place", "pivot.n", "pivot.place")).select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
     links = similar_pairs(pairs, classes, docs, rank)
     groups = connected(links)
 
-    placed = entries.join(groups, "node", "left").select("token", "node", "n", F.coalesce("component", "node").alias("component"))
+    placed = entries.join(groups, "node", "left").select("token", "node", "n", "place", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
     apart = stored(placed.join(several, "token"), "apart")
-    other = apart.select("token", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "component")])
-    rest = apart.join(other, "token").where((F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _in_reach("n", "n_b"))
+    other = apart.select("token", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "component")])
+    rest = apart.join(other, "token").where((F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")) & _may_link("n", "place", "n_b", "place_b"))
     rest = rest.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct()
     links = links.union(similar_pairs(rest, classes, docs, rank))
 

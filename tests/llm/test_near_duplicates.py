@@ -62,3 +62,17 @@ def test_connected_follows_long_chains(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 95)], "a long, b long")
     got = {r.node: r.component for r in connected(chain).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 90, 90: 90, 95: 90}
+
+
+def test_large_group_of_loosely_similar_copies(spark):
+    """Made-up texts: edited copies of one text, many of them too far from each other to link directly."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(150):
+        own = list(base)
+        for at in rng.sample(range(200), 5):
+            own[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(docs).collect())) == expected(rows)
