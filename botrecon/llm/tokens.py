@@ -18,6 +18,8 @@ import numpy as np
 # Chunks that one Python process remembers (about 200 MB).
 MAX_CHUNKS = 1_000_000
 GROUP_CHARS = 1_000_000
+# New chunks that are encoded as one text.
+ROW_CHUNKS = 50
 
 # A chunk starts at a space that a visible character follows; white space before it stays with the chunk on its left.
 SPACE_JOINS_WORD = re.compile(r"(?= \S)")
@@ -59,22 +61,22 @@ class ChunkEncoder:
         mark = self.mark.strip(" ")
         alone = [c for c in chunks if mark in c or c[-1].isspace()]
         rest = [c for c in chunks if not (mark in c or c[-1].isspace())] if alone else chunks
-        for i in range(0, len(rest), 100):
-            row = rest[i : i + 100]
-            ids = np.array(self.tokenizer.encode(self.mark.join(row), add_special_tokens=False).ids, dtype="<u4")
+        rows = [rest[i : i + ROW_CHUNKS] for i in range(0, len(rest), ROW_CHUNKS)]
+        for row, coded in zip(rows, self.tokenizer.encode_batch_fast([self.mark.join(row) for row in rows], add_special_tokens=False)):
+            ids = np.array(coded.ids, dtype="<u4")
             ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)).tolist()
             raw, start = ids.tobytes(), 0
             for chunk, end in zip(row, ends, strict=True):
                 self.known[chunk] = raw[4 * start : 4 * end]
                 start = end + 1
-        for chunk, coded in zip(alone, self.tokenizer.encode_batch(alone, add_special_tokens=False)):
+        for chunk, coded in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
             self.known[chunk] = array("I", coded.ids).tobytes()
 
     def encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > MAX_CHUNKS:
-            self.known = {"": b""}
-        known = self.known
         parts = [self.chunks(t) for t in texts]
+        if len(self.known) > MAX_CHUNKS:  # the chunks at hand hold the frequent ones
+            self.known = {"": b""} | {c: self.known[c] for part in parts for c in part if c in self.known}
+        known = self.known
         found = [list(map(known.get, part)) for part in parts]
         new = {c for part, held in zip(parts, found) if None in held for c, ids in zip(part, held) if ids is None}
         if new:
