@@ -23,10 +23,10 @@ ROW_CHUNKS = 50
 
 # A chunk starts at a space that a visible character follows; white space before it stays with the chunk on its left.
 SPACE_JOINS_WORD = re.compile(r"(?= \S)")
-# Where every white space stands alone before a visible character, chunks also end at both sides of a line break.
-UNEVEN_SPACE = re.compile(r"\s\s|\s\Z|\x1f")
 # str.split also parts texts at these four control characters, which encoders treat as visible.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Texts without these hold only spaces and line breaks that stand alone; there chunks also end at both sides of a line break.
+UNEVEN_SPACE = ["  ", " \n", "\n ", "\n\n", *SEPARATORS, *"\t\v\f\r\x85\xa0\u1680", *map(chr, range(0x2000, 0x200B)), *"\u2028\u2029\u202f\u205f\u3000"]
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
@@ -51,10 +51,10 @@ class ChunkEncoder:
 
     def chunks(self, text: str) -> list[str]:
         if self.keeps_space:
-            if UNEVEN_SPACE.search(text):
+            if text[-1:].isspace() or any(s in text for s in UNEVEN_SPACE):
                 return SPACE_JOINS_WORD.split(text)
             return text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
-        return WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
+        return WHITE_SPACE.split(text) if any(s in text for s in SEPARATORS) else text.split()
 
     def learn(self, chunks: list[str]) -> None:
         """Encode new chunks: many to a call, parted by a character whose id stands alone, and the few that hold it one by one."""
@@ -82,7 +82,7 @@ class ChunkEncoder:
         if new:
             self.learn(list(new))
         for part, held in zip(parts, found):
-            yield b"".join(map(known.__getitem__, part) if None in held else held)
+            yield b"".join([known[c] if ids is None else ids for c, ids in zip(part, held)] if new else held)
 
     def encode_all(self, texts: Iterable[str | None], end_id: int) -> Iterator[bytes]:
         """Ids of every text (null: empty), each closed by ``end_id``."""
