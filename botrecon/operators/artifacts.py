@@ -6,9 +6,10 @@ stored inventory of the output folders or the result of :func:`walk_files`.
 
 from __future__ import annotations
 
-
+from urllib.parse import quote
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,18 +88,24 @@ def count_artifacts(files: DataFrame, scope: list[str] | None = None) -> DataFra
     )
 
 
-def _list_children(pdfs, recursive: bool):
-    import pyarrow.fs as pafs
+def file_system(root: str) -> tuple[pafs.FileSystem, str, str]:
+    """The file system of a folder, the folder's path there, and what to put before such paths to name them in full."""
+    if "://" not in root:
+        return pafs.LocalFileSystem(), root, ""
+    fs, base = pafs.FileSystem.from_uri(quote(root, safe=":/@"))
+    return fs, base, root.rstrip("/").removesuffix(base.rstrip("/"))
 
+
+def _list_children(pdfs, recursive: bool):
     for pdf in pdfs:
         out = []
         for root in pdf["root"]:
-            fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-            sel = pafs.FileSelector(base, allow_not_found=True, recursive=recursive)
+            fs, base, prefix = file_system(root)
+            sel = pafs.FileSelector(base, recursive=recursive)
             for info in fs.get_file_info(sel):
                 out.append(
                     {
-                        "path": info.path,
+                        "path": prefix + info.path,
                         "is_dir": info.type == pafs.FileType.Directory,
                         "size_bytes": int(info.size or 0) if info.type == pafs.FileType.File else 0,
                         "modified_time": info.mtime.replace(tzinfo=None) if info.mtime else None,
@@ -119,7 +126,8 @@ def walk_files(spark: SparkSession, roots: list[str], partitions: int | None = N
     each child folder is walked recursively by its own task, so a month with
     many date folders spreads over the cluster.  Only files are returned, with
     zero-byte files and names starting with ``_`` or ``.`` kept; selection
-    rules are applied later by :func:`select_listed_files`.
+    rules are applied later by :func:`select_listed_files`.  Paths keep the
+    scheme of their root, and a root that does not exist is an error.
     """
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     roots_df = spark.createDataFrame([(r,) for r in roots], "root string")

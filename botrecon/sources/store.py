@@ -2,15 +2,18 @@
 
 Every stage of the audit (work items, artifact counts, runs, the joined
 evidence and the labelled summary) is stored under
-``<store>/<table>/profile=<profile>/period=<yyyy-MM>/``.  A directory counts as
-a finished stage only when its ``_SUCCESS`` marker exists, so a write that was
-interrupted is never reused and never read back.  Writing a period replaces
-only that period's directory.
+``<store>/<table>/profile=<profile>/period=<yyyy-MM>/``.  Every write goes to a
+directory of its own there, and the newest one with a ``_SUCCESS`` marker is the
+stage.  So results handed out earlier stay readable after a rerun, and a write
+that was interrupted leaves the stage before it in place.  Replaced runs are
+kept until the owner of the store deletes them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,14 +69,21 @@ def remove_dir(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def finished_run(spark: SparkSession, path: str) -> str | None:
+    """The directory of a stage's newest finished write, None without one."""
+    runs = [f"{path}/{n}" for n in list_subdirs(spark, path) if n.startswith("run=")]
+    return next((r for r in reversed(runs) if is_complete(spark, r)), None)
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite one stage directory and return the stored rows read back.
+    """Replace a stage by a new run and return the stored rows read back.
 
     Reading back cuts the lineage: later stages start from the stored files
     instead of recomputing the plan, and a lost executor costs one re-read.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    run = f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
 
 
 def reuse_or_build(
@@ -85,22 +95,22 @@ def reuse_or_build(
     refresh: bool = False,
 ) -> DataFrame:
     """Return a finished stored stage when reuse is allowed, else build and store it."""
-    if reuse and not refresh and is_complete(spark, path):
+    if reuse and not refresh and (run := finished_run(spark, path)):
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        return reader.parquet(run)
     return write_stage(build(), path)
 
 
 def read_periods(spark: SparkSession, table_dir: str, schema: StructType, periods: list[str] | None = None) -> DataFrame:
-    """Read the finished period directories of one profile's table with a ``period`` column.
+    """Read the newest finished run of each period of one profile's table, with a ``period`` column.
 
-    Unfinished directories (no ``_SUCCESS``) are skipped, so rows of an
-    interrupted write never show up.
+    Unfinished runs (no ``_SUCCESS``) are skipped, so rows of an interrupted
+    write never show up.
     """
     names = [n for n in list_subdirs(spark, table_dir) if n.startswith("period=")]
     if periods is not None:
         names = [n for n in names if n.split("=", 1)[1] in periods]
-    done = [f"{table_dir}/{n}" for n in names if is_complete(spark, f"{table_dir}/{n}")]
+    done = [run for n in names if (run := finished_run(spark, f"{table_dir}/{n}"))]
     full = StructType([*schema.fields, StructField("period", StringType(), True)])
     if not done:
         return spark.createDataFrame([], full)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from botrecon.operators.artifacts import artifact_fields, count_artifacts, select_listed_files, walk_files
 from botrecon.operators.denied import attach_denied_list, denied_code_lists
@@ -138,6 +139,10 @@ def test_walk_files_lists_files_only(spark):
     listing = walk_files(spark, [month])
     got = sorted(os.path.relpath(r["path"], run) for r in listing.collect())
     assert got == [".h.pdf", "_u.pdf", "a.pdf", "empty.pdf", "sub/deep.pdf"]
+    named = walk_files(spark, [f"file://{month}"])
+    assert sorted(r["path"] for r in named.collect()) == sorted(f"file://{r['path']}" for r in listing.collect())
+    with pytest.raises(Exception, match="missing"):
+        walk_files(spark, [f"{month}/missing"]).collect()
     src = [Source("A", "P", "records", "B", "w/", root + "/", "window")]
     kept = sorted(os.path.basename(r["path"]) for r in select_listed_files(listing, src, "2022-12").collect())
     assert kept == ["_u.pdf", "a.pdf", "empty.pdf"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botrecon.jobs.common import RECORDS_PROFILE, Audit
 from botrecon.jobs.evidence import build_evidence, stored_evidence
-from botrecon.sources.store import is_complete, read_periods, reuse_or_build, write_stage
+from botrecon.sources.store import finished_run, read_periods, reuse_or_build, write_stage
 from tests.helpers import data_dir
 
 
@@ -17,14 +17,25 @@ def test_reuse_requires_finished_write(spark):
     failing = df.withColumn("y", F.raise_error(F.lit("stop")))
     with pytest.raises(Exception):
         failing.write.mode("overwrite").parquet(path)
-    assert not is_complete(spark, path)
+    assert finished_run(spark, path) is None
     built = reuse_or_build(spark, path, df.schema, lambda: df, reuse=True)
-    assert built.count() == 1 and is_complete(spark, path)
+    assert built.count() == 1 and finished_run(spark, path)
     other = spark.createDataFrame([(2,), (3,)], "x int")
     assert reuse_or_build(spark, path, df.schema, lambda: other, reuse=True).count() == 1
     assert reuse_or_build(spark, path, df.schema, lambda: other, reuse=True, refresh=True).count() == 2
 
 
+def test_rerun_keeps_earlier_results(spark):
+    path = tempfile.mkdtemp(prefix="botrecon-runs-") + "/t/profile=P/period=2022-12"
+    first = write_stage(spark.createDataFrame([(1,)], "x int"), path)
+    second = write_stage(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert first.count() == 1 and second.count() == 2
+    with pytest.raises(Exception):
+        write_stage(second.select(F.raise_error(F.lit("stop")).cast("int").alias("x")), path)
+    kept = reuse_or_build(spark, path, second.schema, lambda: first, reuse=True)
+    assert sorted(r["x"] for r in kept.collect()) == [2, 3]
+
+
 def test_empty_rerun_clears_only_its_period(spark):
     base = tempfile.mkdtemp(prefix="botrecon-periods-") + "/t/profile=P"
     schema = "x int"
