@@ -104,8 +104,9 @@ def build_evidence(
 
 
 def records_work_items(spark: SparkSession, root: str, profile: str = RECORDS_PROFILE, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Distinct record requests of the records profile, labelled with queue and bot; stored as a stage."""
-    return items_stage(Audit(spark, root), profile, period)
+    """Distinct record requests of a profile's work files, labelled with queue and bot; stored as a stage."""
+    a = Audit(spark, root)
+    return a.write(records_items(a.table("work_lines"), a.profile(profile), period), "record_requests", profile, period)
 
 
 def bundling_work_items(spark: SparkSession, root: str, profile: str = AUTO_BUNDLING, period: str = DEFAULT_PERIOD) -> DataFrame:

@@ -2,7 +2,8 @@
 items AS (
   SELECT DISTINCT wl.inv AS invoice, wl.file_date, wl.payer, s.process, s.bot_name
   FROM wl JOIN sources s ON wl.work_folder = s.work_folder AND s.profile = 'Medical Records'
-  WHERE wl.file_date IS NULL OR (wl.file_date >= DATE '2022-12-01' AND wl.file_date < DATE '2023-01-01')
+  WHERE contains(wl.source_file, 'Inbound_') AND ends_with(wl.source_file, '.xls')
+    AND (wl.file_date IS NULL OR (wl.file_date >= DATE '2022-12-01' AND wl.file_date < DATE '2023-01-01'))
 ),
 runs AS (
   SELECT inv AS invoice, reason, bot_name, retrieval_status, retrieval_description,

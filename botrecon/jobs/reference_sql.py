@@ -63,6 +63,9 @@ PARTS: dict[str, tuple[str, ...]] = {
     "fit_vocabularies": ("fit_vocabularies",),
     "encode_features": (*RECORDS, "encode_features"),
     "score_cascade_strict": (*RECORDS, "score_cascade_strict"),
+    "item_outcomes": (*RECORDS, "item_outcomes"),
+    "month_end_postings": ("audit_inputs", "month_end_postings"),
+    "requeued_invoices": ("audit_inputs", "requeued_invoices"),
 }
 
 

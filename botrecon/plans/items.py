@@ -27,6 +27,14 @@ def with_file_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("file_date", file_date_from_name("source_file"))
 
 
+def profile_lines(lines: DataFrame, profile: Profile, name_filter: bool = True) -> DataFrame:
+    """Rows of the profile's folders with their file date and process, those of work files only if asked."""
+    rows = lines.where(F.col("work_folder").isin(profile.work_folders))
+    if name_filter:
+        rows = rows.where(F.col("source_file").contains("Inbound_") & F.col("source_file").endswith(".xls"))
+    return with_file_date(rows).withColumn("process", literal_lookup(profile.folder_process(), F.col("work_folder")))
+
+
 def scan_work_files(lines: DataFrame, profile: Profile, period: str | list[str], name_filter: bool = True) -> DataFrame:
     """The profile's work-file rows of a period, tagged with file date and process.
 
@@ -35,11 +43,7 @@ def scan_work_files(lines: DataFrame, profile: Profile, period: str | list[str],
     ``process`` is the folder's process when exactly one process uses the
     folder, else NULL.
     """
-    rows = lines.where(F.col("work_folder").isin(profile.work_folders))
-    if name_filter:
-        rows = rows.where(F.col("source_file").contains("Inbound_") & F.col("source_file").endswith(".xls"))
-    rows = restrict_periods(with_file_date(rows), "file_date", period)
-    return rows.withColumn("process", literal_lookup(profile.folder_process(), F.col("work_folder")))
+    return restrict_periods(profile_lines(lines, profile, name_filter), "file_date", period)
 
 
 def records_items(lines: DataFrame, profile: Profile, period: str | list[str]) -> DataFrame:
@@ -48,7 +52,7 @@ def records_items(lines: DataFrame, profile: Profile, period: str | list[str]) -
     Lines repeated within or across files collapse; an invoice under two
     payers or in two queues stays as separate rows.
     """
-    rows = scan_work_files(lines, profile, period, name_filter=False)
+    rows = scan_work_files(lines, profile, period)
     scope = scope_of(period)
     items = rows.select(*scope, invoice_key("invoice").alias("invoice"), "file_date", "payer", "process").distinct()
     return items.withColumn("bot_name", literal_lookup(profile.process_bot(), F.col("process")))
