@@ -47,7 +47,7 @@ class Audit:
         return stage_path(self.store_dir, table, profile, period)
 
     def write(self, df: DataFrame, table: str, profile: str, period: str) -> DataFrame:
-        """Overwrite this profile's and period's stage directory and read it back."""
+        """Replace this profile's and period's stage by a new run and read it back."""
         return write_stage(df, self.stage_dir(table, profile, period))
 
     def stage(self, table: str, profile: str, period: str, build, reuse: bool = False, refresh: bool = False) -> DataFrame:
