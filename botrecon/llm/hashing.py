@@ -32,13 +32,14 @@ BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 class ByteRanges:
-    """Hashes of any ranges of one byte string, after one pass over it."""
+    """Hashes of any ranges of one string of bytes or code points, after one pass over it."""
 
     def __init__(self, data: np.ndarray):
         size = 1 << max(16, int(len(data)).bit_length())
         ahead, self.back = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * ahead[: len(data)], out=self.sums[1:])
+        values = BYTE_VALUES[data] if data.dtype == np.uint8 else mixed(data + np.uint64(1))
+        np.cumsum(values * ahead[: len(data)], out=self.sums[1:])
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))

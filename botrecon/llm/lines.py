@@ -1,16 +1,23 @@
-"""Removal of repeated lines, also when copies differ by a typing error.
-
-Equal lines are found by hash.  Two lines within ``edits`` edits must share one
-of the ``edits + 1`` segments of the shorter one, near its old place.  So every
-line is indexed by its segments and probed with its own substrings at the
-places that its length and the shorter line's allow.  The same is done with what
-lies outside the shared segment, until little is left; pairs that still meet are
-checked with a bit-parallel edit distance on the band around the diagonal.
+"""Removal of repeated lines, also when copies differ in some words or by typing errors.
+
+Equal lines are found by hash.  How far apart copies may be depends on their length:
+one edit in short lines, a tenth of the characters in others.
+
+Two short lines within ``edits`` edits must share one of the ``edits + 1`` segments of
+the shorter one, near its old place.  So every line is indexed by its segments and probed
+with its own substrings at the places that its length and the shorter line's allow.  The
+same is done with what lies outside the shared segment, until little is left.
+
+Copies of longer lines have their edits in a few places, with long unbroken runs between
+them.  Segments are picked by their hash, so that lines with a common run pick the same one
+in it wherever it lies.  Pairs that meet are checked with a bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,48 +29,55 @@ from botrecon.llm.hashing import ByteRanges, mixed, text_groups
 from botrecon.llm.storage import stored
 from botrecon.operators.lookups import checked_broadcast
 
-EDITS = 1
 # Shorter lines say too little to be copies of each other.
-MIN_BYTES = 20
+MIN_CHARS = 20
+# From this length on, copies may differ in a tenth of their characters; below, by one edit.
+LONG = 40
+# Times that lines are compared with the first of those they meet, before all pairs of the rest are.
+FIRST_ROUNDS = 3
 # Times that what two lines don't share yet is split again; each halves it or better.
 ROUNDS = 6
 MARGIN = np.frombuffer(b" \t\r", np.uint8)
 
 
-def within_edits(a: bytes, b: bytes, edits: int) -> bool:
+def allowed_edits(size: int) -> int:
+    """Edits between copies of which the shorter has ``size`` characters."""
+    return size // 10 if size >= LONG else 1
+
+
+def within_edits(a: str | bytes, b: str | bytes, edits: int) -> bool:
     """Whether two strings are at most ``edits`` insertions, deletions or substitutions apart.
 
-    Bit ``d`` of ``reached[e]`` says that the first ``i`` bytes of ``a`` and the first ``i + d - edits`` of ``b`` are at
-    most ``e`` apart.
+    Bit ``k`` of ``up`` and ``down`` says that the distance grows or falls from the first ``k`` characters of ``a`` to one more.
     """
     if abs(len(a) - len(b)) > edits:
         return False
-    band = (1 << (2 * edits + 1)) - 1
-    places: dict[int, int] = {}
-    for k, byte in enumerate(b):
-        places[byte] = places.get(byte, 0) | 1 << (k + edits)
-    reached = [((1 << (e + 1)) - 1) << edits for e in range(edits + 1)]
-    for i, byte in enumerate(a):
-        same = places.get(byte, 0) >> i & band
-        before, new = 0, []
-        for e, held in enumerate(reached):
-            now = held & same
-            if e:
-                now |= reached[e - 1] | reached[e - 1] >> 1 | before << 1
-            before = now & band
-            new.append(before)
-        reached = new
-        if not before:
+    if not a:
+        return True
+    places: dict = {}
+    for k, char in enumerate(a):
+        places[char] = places.get(char, 0) | 1 << k
+    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, apart = every, 0, len(a)
+    for left, char in zip(range(len(b) - 1, -1, -1), b):
+        same = places.get(char, 0)
+        level = (((same & up) + up) ^ up) | same
+        more, less = down | every & ~(level | up), up & level
+        apart += bool(more & last) - bool(less & last)
+        if apart - left > edits:
             return False
-    return bool(reached[edits] >> (len(b) - len(a) + edits) & 1)
+        more, less = (more << 1 | 1) & every, less << 1 & every
+        same |= down
+        up, down = less | every & ~(same | more), more & same
+    return apart <= edits
 
 
 class Lines:
     """Bounds and hashes of the lines of several texts that are long enough, without white space at their ends."""
 
     def __init__(self, texts: list[str | None]):
-        rows = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-        self.data = np.frombuffer(b"\n".join(rows) + b"\n", np.uint8)
+        rows = [t or "" for t in texts]
+        self.data = np.frombuffer("\n".join([*rows, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
         end = np.flatnonzero(self.data == 10)
         start = np.concatenate([[0], end[:-1] + 1])
         doc = np.searchsorted(np.cumsum([len(r) + 1 for r in rows]), start, side="right")
@@ -74,33 +88,69 @@ class Lines:
             if not (open_end.any() or open_start.any()):
                 break
             end, start = end - open_end, start + open_start
-        keep = end - start >= MIN_BYTES
+        keep = end - start >= MIN_CHARS
         self.start, self.end, self.doc, self.line = (x[keep] for x in (start, end, doc, line))
         self.ranges = ByteRanges(self.data)
         self.id = self.ranges.hashes(self.start, self.end)
 
+    def keep(self, chosen: np.ndarray) -> None:
+        self.start, self.end, self.doc, self.line, self.id = (x[chosen] for x in (self.start, self.end, self.doc, self.line, self.id))
+
 
 def segment_keys(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index and probe keys of lines, the line of each, and whether it is a probe."""
-    keys, owner, probe = [], [], []
+    """Index and probe keys of lines, the line of each, and its segment's place in the line."""
+    keys, owner, places = [], [], []
     every, length = np.arange(len(lines.start)), lines.end - lines.start
 
-    def add(size, segment, start, is_probe, chosen):
+    def add(size, segment, start, chosen):
         first, last = segment * size // (edits + 1), (segment + 1) * size // (edits + 1)
         at = lines.start + start + first
         ok = chosen & (start + first >= 0) & (at + last - first <= lines.end)
         value = lines.ranges.hashes(at[ok], (at + last - first)[ok])
         keys.append(mixed(value + mixed((size[ok] * (edits + 1) + segment).astype(np.uint64))))
         owner.append(every[ok])
-        probe.append(np.full(ok.sum(), is_probe))
+        places.append((start + first)[ok])
 
     for segment in range(edits + 1):
-        add(length, segment, 0, False, length > 0)
+        add(length, segment, 0, length > 0)
         for less in range(edits + 1):
             left, right = segment, edits - segment  # edits that can lie before and after the segment
             for shift in range(max(-left, less - right), min(left, less + right) + 1):
-                add(length - less, segment, shift, True, length - less >= MIN_BYTES)
-    return np.concatenate(keys), np.concatenate(owner), np.concatenate(probe)
+                add(length - less, segment, shift, length - less >= MIN_CHARS)
+    return np.concatenate(keys), np.concatenate(owner), np.concatenate(places)
+
+
+def run_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of segments picked by their hash, the line of each, and the place in it where the segment was picked.
+
+    Lines are taken in classes of doubling length.  Two lines of a class that have a run of ``12 + shortest // 5``
+    characters in common share a key.  A line that can be a copy of one in the class below has keys of both.
+    """
+    keys, owner, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    length, shortest = lines.end - lines.start, LONG
+    while (length >= shortest).any():
+        chosen = np.flatnonzero((length >= shortest) & (length * 10 // 11 < 2 * shortest))
+        run = 12 + shortest // 5
+        window = run // 3 + 1
+        size = run - window + 1
+        count = length[chosen] - size + 1
+        line = np.repeat(np.arange(len(chosen)), count)
+        place = np.arange(len(line)) - (np.cumsum(count) - count)[line]
+        at = lines.start[chosen][line] + place
+        value = lines.ranges.hashes(at, at + size)
+        least, reach = value, 1
+        while reach < window:
+            step = min(reach, window - reach)
+            least, reach = np.minimum(least[: len(least) - step], least[step:]), reach + step
+        new = np.ones(len(least), bool)
+        new[1:] = least[1:] != least[:-1]
+        new = np.flatnonzero((new | (place[: len(least)] == 0)) & (place[: len(least)] <= count[line[: len(least)]] - window))
+        picked = new + np.argmax(value[new[:, None] + np.arange(window)] == least[new][:, None], axis=1)
+        keys.append(mixed(value[picked] + np.uint64(shortest)))
+        owner.append(chosen[line[picked]])
+        places.append(place[picked])
+        shortest *= 2
+    return np.concatenate(keys), np.concatenate(owner), np.concatenate(places)
 
 
 def read_lines(docs: DataFrame) -> DataFrame:
@@ -123,26 +173,28 @@ def _shared(entries: DataFrame, name: str) -> DataFrame:
     return stored(several.drop("low", "high"), name)
 
 
-def meeting_lines(docs: DataFrame, edits: int) -> DataFrame:
-    """``id`` of the lines that share a segment key with another line."""
+def line_keys(docs: DataFrame, keys_of: Callable[[Lines], tuple[np.ndarray, np.ndarray, np.ndarray]], below: int | None = None) -> DataFrame:
+    """``key``, ``id`` and ``place`` of the lines' segments, those under ``below`` characters if given, that share a key with another line."""
 
     def index(batches):
         seen: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
             for _, texts in text_groups(batch.column("text")):
                 own = Lines(texts)
+                if below is not None:
+                    own.keep(own.end - own.start < below)
                 new = np.zeros(len(own.id), bool)
                 for k, line in enumerate(own.id.tolist()):
                     new[k] = line not in seen
                     seen.add(line)
-                own.start, own.end, own.id = own.start[new], own.end[new], own.id[new]
-                keys, owner, _ = segment_keys(own, edits)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.id[owner].view(np.int64))], ["key", "id"])
+                own.keep(new)
+                keys, owner, place = keys_of(own)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.id[owner].view(np.int64)), pa.array(place.astype(np.int32))], ["key", "id", "place"])
 
-    return _shared(docs.select("text").mapInArrow(index, "key long, id long"), "line-keys").select("id").distinct()
+    return _shared(docs.select("text").mapInArrow(index, "key long, id long, place int"), "line-keys")
 
 
-def split_rest(key: int, rest: bytes, less: int | None, edits: int) -> list[tuple[int, bytes]]:
+def split_rest(key: int, rest: str, less: int | None, edits: int) -> list[tuple[int, str]]:
     """Keys and rests after one more segment is matched; ``less`` is what the other line is shorter by, None for an indexed line."""
     size, out = len(rest) - (less or 0), []
     for segment in range(edits + 1):
@@ -150,7 +202,7 @@ def split_rest(key: int, rest: bytes, less: int | None, edits: int) -> list[tupl
         left, right = segment, edits - segment
         for shift in [0] if less is None else range(max(-left, less - right), min(left, less + right) + 1):
             if first + shift >= 0 and last + shift <= len(rest):
-                said = hashlib.blake2b(rest[first + shift : last + shift], digest_size=8, key=b"%d %d" % (key, segment)).digest()
+                said = hashlib.blake2b(rest[first + shift : last + shift].encode(), digest_size=8, key=b"%d %d" % (key, segment)).digest()
                 out.append((int.from_bytes(said, "little", signed=True), rest[: first + shift] + rest[last + shift :]))
     return out
 
@@ -161,18 +213,18 @@ def candidate_pairs(texts: DataFrame, edits: int) -> DataFrame:
     Lines that share one segment can be many, such as copies of a passage with different words in it.  What lies outside
     the shared segment is still within ``edits`` edits, so it is split and matched again, ``ROUNDS`` times.
     """
-    schema = "key long, rest binary, id long, less int"
+    schema = "key long, rest string, id long, less int"
 
     def narrow(batches):
         for batch in batches:
             rows = [(key, rest, r["id"], r["less"]) for r in batch.to_pylist() for key, rest in split_rest(r["key"], r["rest"], r["less"], edits)]
             columns = list(zip(*rows)) or [[]] * 4
-            types = [pa.int64(), pa.binary(), pa.int64(), pa.int32()]
+            types = [pa.int64(), pa.string(), pa.int64(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "rest", "id", "less"])
 
     less = F.explode(F.array(F.lit(None).cast("int"), *[F.lit(n) for n in range(edits + 1)]))
-    entries = texts.select(F.col("text").cast("binary").alias("rest"), "id", less.alias("less"))
-    entries = entries.select((F.octet_length("rest") - F.coalesce("less", F.lit(0))).cast("long").alias("key"), "rest", "id", "less")
+    entries = texts.select(F.col("text").alias("rest"), "id", less.alias("less"))
+    entries = entries.select((F.char_length("rest") - F.coalesce("less", F.lit(0))).cast("long").alias("key"), "rest", "id", "less")
     for _ in range(ROUNDS):
         entries = _shared(entries.mapInArrow(narrow, schema), "line-rests")
     held = entries.where("less IS NULL").select("key", F.col("id").alias("b")).distinct()
@@ -180,41 +232,91 @@ def candidate_pairs(texts: DataFrame, edits: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """``doc_id`` and ``lines``: the numbers of its lines that repeat an earlier line, by ``doc_id`` and then line number."""
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    lines = stored(read_lines(docs), "lines")
-    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    places = stored(first.join(meeting_lines(docs, edits), "id").select("first.doc_id", "first.line", "id"), "line-places")
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("wanted"))
+def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the lines at ``places``."""
+    wanted = places.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "id")).alias("wanted"))
     texts = docs.join(checked_broadcast(wanted, rows_of=places), "doc_id").select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("w"))
-    texts = texts.select("w.id", F.btrim(F.element_at("all", (F.col("w.line") + 1).cast("int")), F.lit(" \t\r")).alias("text")).dropDuplicates(["id"])
-    texts = stored(texts, "line-texts")
-    pairs = candidate_pairs(texts, edits)
+    texts = texts.select("w.id", F.btrim(F.element_at("all", (F.col("w.line") + 1).cast("int")), F.lit(" \t\r")).alias("text"))
+    return stored(texts.dropDuplicates(["id"]), "line-texts")
+
+
+def near_pairs(pairs: DataFrame, texts: DataFrame, edits: int | None) -> DataFrame:
+    """The pairs ``a``-``b`` that are within ``edits`` edits, or as many as their length allows."""
 
     def verify(batches):
         for batch in batches:
             both = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
-            kept = [within_edits(a.encode("utf-8", "surrogatepass"), b.encode("utf-8", "surrogatepass"), edits) for a, b in both]
+            kept = [within_edits(a, b, allowed_edits(min(len(a), len(b))) if edits is None else edits) for a, b in both]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     one = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    near = one.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(verify, "a long, b long")
-    near = stored(near, "near-lines")
-    known = places.select("id", F.struct("doc_id", "line").alias("first"))
-    links = near.union(near.select("b", "a")).toDF("id", "other")
-    earliest = links.join(known.toDF("other", "of_other"), "other").groupBy("id").agg(F.min("of_other").alias("near"))
+    near = one.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return stored(near.mapInArrow(verify, "a long, b long"), "near-lines")
+
+
+def mistyped_lines(docs: DataFrame, first: DataFrame, edits: int, below: int | None) -> DataFrame:
+    """``id`` of the lines, those under ``below`` characters if given, with an earlier one within ``edits`` edits."""
+    meeting = line_keys(docs, lambda own: segment_keys(own, edits), below).select("id").distinct()
+    places = stored(first.join(meeting, "id"), "line-places")
+    texts = line_texts(docs, places)
+    near = near_pairs(candidate_pairs(texts, edits), texts, edits)
+    both = near.join(places.toDF("a", "first_a"), "a").join(places.toDF("b", "first_b"), "b")
+    return both.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id"))
+
 
-    keep = first.join(earliest, "id", "left").select("id", F.when(F.col("near").isNull() | (F.col("first") < F.col("near")), F.col("first")).alias("keep"))
+def reworded_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
+    """``id`` of lines of ``LONG`` characters or more that differ from an earlier one in a tenth of them at most.
+
+    Among the lines that are left no two are such copies.  Many lines can meet in one segment, and most are copies of the
+    first there.  So each is compared with that one, then those left over with the first of them, and in the end what is
+    still left with each other.
+    """
+    keys = line_keys(docs, run_keys).distinct()
+    places = stored(first.join(keys.select("id").distinct(), "id"), "line-places")
+    texts = line_texts(docs, places)
+    sizes = places.join(texts, "id").select("id", "first", F.char_length("text").alias("size"))
+    entries = stored(keys.join(sizes, "id").select("key", F.struct("first", "id", "place", "size").alias("at")), "line-meetings")
+    a, b = F.col("at"), F.col("other")
+    before, size = a["place"] - b["place"], a["size"] - b["size"]
+    # What lies before the segment and what lies after it differ by as many edits at least as their lengths do.
+    fits = (b["first"] < a["first"]) & ((F.abs(before) + F.abs(size - before)) * 10 <= F.least(a["size"], b["size"]))
+
+    def copies(met: DataFrame) -> DataFrame:
+        return near_pairs(met.where(fits).select(a["id"].alias("a"), b["id"].alias("b")).distinct(), texts, None).select(F.col("a").alias("id")).distinct()
+
+    left, found = entries, []
+    for _ in range(FIRST_ROUNDS):
+        met = left.join(left.groupBy("key").agg(F.min("at").alias("other")), "key").where(a["id"] != b["id"])
+        found.append(copies(met))
+        left = stored(met.select("key", "at").join(found[-1], a["id"] == F.col("id"), "left_anti"), "line-meetings")
+    left = stored(entries.join(reduce(DataFrame.union, found).distinct(), a["id"] == F.col("id"), "left_anti"), "line-meetings")
+    found.append(copies(left.join(left.withColumnRenamed("at", "other"), "key")))
+    return reduce(DataFrame.union, found)
+
+
+def repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
+    """``doc_id`` and ``lines``: the numbers of its lines that repeat an earlier line, by ``doc_id`` and then line number."""
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    lines = stored(read_lines(docs), "lines")
+    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    if edits is None:
+        # A line of LONG characters can be one edit from a shorter one.
+        copies = mistyped_lines(docs, first, 1, LONG + 1).union(reworded_lines(docs, first))
+    else:
+        copies = mistyped_lines(docs, first, edits, None)
+    keep = first.join(copies.distinct().withColumn("copy", F.lit(True)), "id", "left").select("id", F.when(F.col("copy").isNull(), F.col("first")).alias("keep"))
     again = lines.join(keep, "id").where(~F.struct("doc_id", "line").eqNullSafe(F.col("keep")))
     return again.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
     """All documents with ``text`` freed of repeated lines, and ``removed_lines``, their number.
 
-    The first of a group of equal lines stays.  A line goes if an earlier one is within ``edits`` edits, counted in UTF-8
-    bytes; white space at a line's ends does not count, and lines under 20 bytes always stay.  Null texts and rows without
+    The first of a group of equal lines stays.  A line goes if an earlier one is within ``edits`` edits, counted in
+    characters.  Without ``edits``, lines under 40 characters may differ by one edit and others in a tenth of the shorter
+    line's characters, if they also have an unbroken run of about a fifth of the line in common (``run_keys``); of longer
+    lines, some stay whose only earlier copies go, but no two that stay are copies of each other.  White space
+    at a line's ends does not count, and lines under 20 characters always stay.  Null texts and rows without
     a ``doc_id`` stay as they are; rows that share a ``doc_id`` count as one document.  An empty table gives no rows.
     """
     gone = repeated_lines(docs, edits).toDF("gone_id", "gone_lines")

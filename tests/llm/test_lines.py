@@ -22,7 +22,7 @@ def test_band_agrees_with_the_full_table(a, b, edits):
 
 
 def expected(rows, edits):
-    lines = [(d, n, x.strip(" \t\r").encode()) for d, t in sorted(rows, key=lambda r: r[0]) for n, x in enumerate((t or "").split("\n"))]
+    lines = [(d, n, x.strip(" \t\r")) for d, t in sorted(rows, key=lambda r: r[0]) for n, x in enumerate((t or "").split("\n"))]
     lines = [x for x in lines if len(x[2]) >= 20]
     gone = {(d, n) for k, (d, n, x) in enumerate(lines) if any(abs(len(x) - len(y)) <= edits and distance(x, y) <= edits for _, _, y in lines[:k])}
     return {d: None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if (d, n) not in gone) for d, t in rows}
@@ -55,3 +55,23 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     got = sorted(((r.doc_id, r.text) for r in without_repeated_lines(docs).collect()), key=str)
     assert got == [(1, line), (1, line), (2, ""), (None, line)]
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_copies_with_several_edits(spark):
+    """Made-up lines: copies with some words replaced go, up to a tenth of the characters, whatever the alphabet."""
+    rng = random.Random(5)
+    rows, gone = [], set()
+    for k, size in enumerate([45, 79, 86, 150, 161, 330, 700, 1500] * 3):
+        line = "".join(rng.choices("abcdefgh ijklmn" if k % 2 else "жшщюя éèñ漢字仮名", k=size - 2))
+        line = f"<{line}>"
+        near, far = list(line), list(line)
+        for place in range(size // 10 - 1):
+            near[size // 3 + place] = "#"
+        near.insert(5, "ж")
+        for place in range(size // 10 + 1):
+            far[size // 3 + place] = "%"
+        rows += [(3 * k, line), (3 * k + 1, "".join(far)), (3 * k + 2, "".join(near))]
+        gone.add(3 * k + 2)
+    rows += [(900, "чужая строка из слов"), (901, "чужая строка ия слов")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r.doc_id for r in without_repeated_lines(docs).where("removed_lines = 1").collect()} == gone | {901}
