@@ -9,7 +9,6 @@ those that are dense in text.  A kept region keeps all its lines.
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,11 +25,13 @@ BLOCKS = frozenset(
 LEFT_OUT = frozenset(
     "aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split()
 )
-# Words in an element's class, id or role that say the same.
-LEFT_OUT_WORDS = frozenset(
+# Whole classes, ids and roles that say the same.  Names that only contain such a word, like has-sidebar, say nothing sure.
+LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu nav navbar "
     "navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
 )
+# Elements that hold the article whatever they are called.
+NEVER_LEFT_OUT = frozenset("article body html main".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 REGIONS = frozenset("article body div main section td".split())
 # An open element of the first kind ends where one of the second begins.
@@ -71,8 +72,8 @@ class PageLines(HTMLParser):
                 break
         _, out, region = self.open[-1] if self.open else ("", False, 0)
         if not out:
-            words = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-            out = tag in LEFT_OUT or tag != "body" and not LEFT_OUT_WORDS.isdisjoint(words)
+            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+            out = tag in LEFT_OUT or tag not in NEVER_LEFT_OUT and not LEFT_OUT_NAMES.isdisjoint(names)
         if tag in REGIONS and not any(name in ("article", "main") for name, _, _ in self.open):
             self.regions += 1
             region = self.regions

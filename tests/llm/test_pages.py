@@ -23,3 +23,19 @@ def test_table_with_odd_rows(spark):
     got = extract_pages(pages).collect()
     assert [(r.page_id, r.n_chars) for r in got] == [(1, 0), (2, 0), (None, 5), (4, 399_999), (4, 0)]
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_names_that_contain_a_left_out_word():
+    """Made-up pages whose articles have such names."""
+    text = "A long paragraph of the article that has enough words to count as one, and then some more of them."
+    body = f"<div class='page-header'><h1>The headline</h1></div><p>{text}</p><p>{text}</p>"
+    whole = f"The headline\n{text}\n{text}"
+    for start, end in [
+        ("<article class='post tag-cookies'>", "</article>"),
+        ("<article class='comments-open'>", "</article>"),
+        ("<main id='related'>", "</main>"),
+        ("<html class='cookies'><body><article>", "</article></body></html>"),
+        ("<div id='content' class='has-sidebar'><article>", "</article></div>"),
+    ]:
+        assert main_text(f"{start}{body}<div class='wide ad'>{text}</div>{end}") == whole
+    assert text in main_text(f"<div id='content' class='has-sidebar'><p>{text}</p></div>")
