@@ -1,15 +1,11 @@
 """Artifact listing: which listed files count, their fields, and counts per group.
 
 A listing is a DataFrame of ``path, size_bytes, modified_time`` rows, either a
-stored inventory of the output folders or the result of :func:`walk_files`.
+stored inventory of the output folders or the result of :mod:`botrecon.sources.folders`.
 """
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
-import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +21,6 @@ from botrecon.functions.paths import (
     slash_path,
 )
 from botrecon.plans.profiles import Source, literal_table
-from botrecon.schemas import ARTIFACTS
 
 
 def month_folder(artifact_folder: str, period: str) -> str:
@@ -86,60 +81,3 @@ def count_artifacts(files: DataFrame, scope: list[str] | None = None) -> DataFra
         F.count_if(t == FORM_LETTER).cast("bigint").alias("form_letter"),
         F.count_if(t == PROOF).cast("bigint").alias("records"),
     )
-
-
-def file_system(root: str) -> tuple[pafs.FileSystem, str, str]:
-    """The file system of a folder, the folder's path there, and what to put before such paths to name them in full."""
-    if "://" not in root:
-        return pafs.LocalFileSystem(), root, ""
-    fs, base = pafs.FileSystem.from_uri(quote(root, safe=":/@"))
-    return fs, base, root.rstrip("/").removesuffix(base.rstrip("/"))
-
-
-def _list_children(pdfs, recursive: bool):
-    for pdf in pdfs:
-        out = []
-        for root in pdf["root"]:
-            fs, base, prefix = file_system(root)
-            sel = pafs.FileSelector(base, recursive=recursive)
-            for info in fs.get_file_info(sel):
-                out.append(
-                    {
-                        "path": prefix + info.path,
-                        "is_dir": info.type == pafs.FileType.Directory,
-                        "size_bytes": int(info.size or 0) if info.type == pafs.FileType.File else 0,
-                        "modified_time": info.mtime.replace(tzinfo=None) if info.mtime else None,
-                    }
-                )
-        yield pd.DataFrame(out, columns=["path", "is_dir", "size_bytes", "modified_time"]).astype(
-            {"is_dir": bool, "size_bytes": "int64"}
-        )
-
-
-_CHILD_SCHEMA = "path string, is_dir boolean, size_bytes bigint, modified_time timestamp_ntz"
-
-
-def walk_files(spark: SparkSession, roots: list[str], partitions: int | None = None) -> DataFrame:
-    """List every file below the given folders as a listing DataFrame, on the executors.
-
-    The first level (the date folders of a month) is listed in parallel, then
-    each child folder is walked recursively by its own task, so a month with
-    many date folders spreads over the cluster.  Only files are returned, with
-    zero-byte files and names starting with ``_`` or ``.`` kept; selection
-    rules are applied later by :func:`select_listed_files`.  Paths keep the
-    scheme of their root, and a root that does not exist is an error.
-    """
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    roots_df = spark.createDataFrame([(r,) for r in roots], "root string")
-    level1 = roots_df.repartition(min(n, max(1, len(roots)))).mapInPandas(
-        lambda it: _list_children(it, recursive=False), _CHILD_SCHEMA
-    )
-    files1 = level1.where(~F.col("is_dir"))
-    dirs = level1.where(F.col("is_dir")).select(F.col("path").alias("root"))
-    deeper = dirs.repartition(n).mapInPandas(lambda it: _list_children(it, recursive=True), _CHILD_SCHEMA)
-    files = files1.unionByName(deeper.where(~F.col("is_dir")))
-    return files.select(
-        "path", "size_bytes", F.col("modified_time").cast(ARTIFACTS["modified_time"].dataType)
-    )
-
-

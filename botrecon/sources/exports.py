@@ -2,8 +2,9 @@
 
 Work lists are read from their folders (no recursion into subfolders) with
 the file name attached; the postings export is a headerless seven-field,
-tab-separated text file of which fields 0, 5 and 6 matter; the payer lookup
-and labelled training rows are CSV files with a header.
+tab-separated text file; the payer lookup and labelled training rows are CSV
+files with a header.  Workbooks and whole mixed folders are decoded by
+:mod:`botrecon.sources.raw_files`.
 """
 
 from __future__ import annotations
@@ -12,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from botrecon.schemas import PAYER_TOOLS, TRAINING
+from botrecon.schemas import PAYER_TOOLS, POSTINGS, TRAINING
 
 WORK_FILE_GLOB = "*Inbound_*"
 WORK_COLUMNS = ["invoice", "payer", "cpt", "cpt_list", "reject_list"]
-POSTING_FIELDS = StructType([StructField(f"f{i}", StringType(), True) for i in range(7)])
 
 
 def read_work_folders(
@@ -42,9 +42,8 @@ def read_work_folders(
 
 
 def read_postings_export(spark: SparkSession, path: str) -> DataFrame:
-    """The postings export: fields 0, 5 and 6 as invoice, post_date and code (all text)."""
-    raw = spark.read.schema(POSTING_FIELDS).option("sep", "\t").option("header", False).csv(path)
-    return raw.select(F.col("f0").alias("invoice"), F.col("f5").alias("post_date"), F.col("f6").alias("code"))
+    """The postings export, its seven fields in the order of the ``postings`` table; dates stay text."""
+    return spark.read.schema(POSTINGS).option("sep", "\t").option("header", False).option("quote", "").csv(path)
 
 
 def read_payer_lookup(spark: SparkSession, path: str) -> DataFrame:

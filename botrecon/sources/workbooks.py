@@ -1,133 +1,200 @@
 """Distributed decoding of spreadsheet work lists and reports.
 
-Workbook files are listed with Spark's ``binaryFile`` source and decoded on
-the executors, one file per record, by a ``mapInPandas`` function.  Each
-output row carries the file name and its spreadsheet row number (the header
-is row 1), so the file order of every line is kept for later steps.
-
-``.xlsx`` files are read with the standard library (``zipfile`` and XML):
-shared and inline strings, numbers, booleans and skipped cells.  Legacy
-``.xls`` files need the ``xlrd`` package on the executors; without it they
-fail with a clear message.
+Workbook files are rows of a DataFrame (``path``, ``content``), decoded on the
+executors one file at a time.  A sheet is read as a stream, so memory holds a
+file's bytes and its shared texts, never all of its rows.  Formats are told
+apart by content, because zipped workbooks are often named ``.xls`` too.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
+import math
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+LEGACY_MAGIC = b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1"
+ROWS_PER_BATCH = 5_000
+# Control characters are written as _xHHHH_ in workbook texts.
+ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
+Cell = str | int | float
+Row = tuple[int, dict[int, Cell]]
 
-def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+
+def column_index(ref: str) -> int:
+    """Position from 0 of a cell reference such as ``AB12``."""
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for ch in ref.rstrip("0123456789"):
+        n = n * 26 + ord(ch) - 64
     return n - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+def _text(node: ET.Element) -> str:
+    """A plain or formatted text without its pronunciation hints."""
+    parts = [t.text or "" for t in node.findall(f"{MAIN}t")] + [t.text or "" for t in node.findall(f"{MAIN}r/{MAIN}t")]
+    return ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), "".join(parts))
+
+
+def _number(text: str) -> int | float:
+    return int(text) if text.lstrip("+-").isdigit() else float(text)
+
+
+def _cell(c: ET.Element, shared: list[str]) -> Cell | None:
+    """A cell's text or number; None for an empty cell or an error value."""
+    kind, value = c.get("t", "n"), c.findtext(f"{MAIN}v")
+    if kind == "inlineStr":
+        inline = c.find(f"{MAIN}is")
+        return None if inline is None else _text(inline) or None
+    if value is None or value == "" or kind == "e":
+        return None
+    if kind == "s":
+        return shared[int(value)] or None
+    if kind == "b":
+        return "TRUE" if value == "1" else "FALSE"
+    if kind == "d":
+        return value.replace("T", " ")[:19]
+    return _number(value.strip()) if kind == "n" else value
 
 
 def _sheet_path(zf: zipfile.ZipFile, sheet: str | None) -> str:
-    wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    sheets = wb.findall("m:sheets/m:sheet", NS)
-    chosen = sheets[0] if sheet is None else next((s for s in sheets if s.get("name") == sheet), None)
+    sheets = ET.fromstring(zf.read("xl/workbook.xml")).findall(f"{MAIN}sheets/{MAIN}sheet")
+    chosen = next((s for s in sheets if sheet is None or s.get("name") == sheet), None)
     if chosen is None:
         raise ValueError(f"sheet {sheet!r} not found")
-    rid = chosen.get(f"{{{REL_NS}}}id")
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    target = next(r.get("Target") for r in rels.findall(f"{{{PKG_REL}}}Relationship") if r.get("Id") == rid)
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")).findall(f"{PKG}Relationship")
+    target = next(r.get("Target") for r in rels if r.get("Id") == chosen.get(f"{REL}id"))
     return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
 
 
-def xlsx_rows(content: bytes, sheet: str | None = None) -> list[tuple[int, list[str | None]]]:
-    """``(row number, cell texts)`` of one sheet of an ``.xlsx`` workbook."""
+def zipped_rows(content: bytes, sheet: str | None = None) -> Iterator[Row]:
+    """Row number and non-empty cells by column of each row of one sheet; rows and cells without a position follow the one before."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", NS)]
-        root = ET.fromstring(zf.read(_sheet_path(zf, sheet)))
-    out = []
-    for row in root.iterfind("m:sheetData/m:row", NS):
-        cells: dict[int, str | None] = {}
-        for i, c in enumerate(row.findall("m:c", NS)):
-            idx = _col_index(c.get("r")) if c.get("r") else i
-            kind = c.get("t")
-            v = c.find("m:v", NS)
-            if kind == "s":
-                cells[idx] = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                is_ = c.find("m:is", NS)
-                cells[idx] = _text(is_) if is_ is not None else None
-            elif kind == "b":
-                cells[idx] = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-            else:
-                cells[idx] = None if v is None else v.text
-        width = max(cells) + 1 if cells else 0
-        out.append((int(row.get("r")), [cells.get(j) for j in range(width)]))
-    return out
-
-
-def xls_rows(content: bytes, sheet: str | None = None) -> list[tuple[int, list[str | None]]]:
-    """``(row number, cell texts)`` of a legacy ``.xls`` workbook (needs ``xlrd``)."""
-    try:
-        import xlrd
-    except ImportError as exc:
-        raise RuntimeError("decoding legacy .xls workbooks needs the xlrd package on the executors") from exc
-    book = xlrd.open_workbook(file_contents=content)
-    sh = book.sheet_by_index(0) if sheet is None else book.sheet_by_name(sheet)
-    return [(r + 1, [None if v == "" else str(v) for v in sh.row_values(r)]) for r in range(sh.nrows)]
-
-
-def _decode(batches, columns: list[str], sheet: str | None):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows = xls_rows(content, sheet) if path.lower().endswith(".xls") else xlsx_rows(content, sheet)
-            if not rows:
+            with zf.open("xl/sharedStrings.xml") as texts:
+                for _, node in ET.iterparse(texts):
+                    if node.tag == f"{MAIN}si":
+                        shared.append(_text(node))
+                        node.clear()
+        number = 0
+        with zf.open(_sheet_path(zf, sheet)) as rows:
+            for _, node in ET.iterparse(rows):
+                if node.tag != f"{MAIN}row":
+                    continue
+                number = int(node.get("r") or number + 1)
+                cells: dict[int, Cell] = {}
+                at = -1
+                for c in node.findall(f"{MAIN}c"):
+                    at = column_index(c.get("r")) if c.get("r") else at + 1
+                    value = _cell(c, shared)
+                    if value is not None:
+                        cells[at] = value
+                node.clear()
+                yield number, cells
+
+
+def first_day(content: bytes) -> dt.datetime:
+    """The day that a zipped workbook's dates count from."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        props = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{MAIN}workbookPr")
+    from_1904 = props is not None and props.get("date1904") in ("1", "true")
+    return dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
+
+
+def sheet_rows(content: bytes, sheet: str | None = None) -> tuple[Iterator[Row], dt.datetime]:
+    """The rows of a workbook's named (or first) sheet, and the day its dates count from."""
+    if content[:8] == LEGACY_MAGIC:
+        from botrecon.sources.legacy_workbooks import LegacyWorkbook
+
+        book = LegacyWorkbook(content)
+        return book.rows(sheet), book.first_day
+    return zipped_rows(content, sheet), first_day(content)
+
+
+def cell_text(value: Cell | None) -> str | None:
+    """A cell as text: texts as written, whole numbers as digits only."""
+    if value is None or isinstance(value, str):
+        return value
+    return str(int(value)) if value == math.floor(value) else repr(value)
+
+
+def cell_time(value: Cell | None, start: dt.datetime) -> str | None:
+    """A time cell as ``yyyy-MM-dd HH:mm:ss``, to the nearest second; texts as written."""
+    if value is None or isinstance(value, str):
+        return value
+    return str(start + dt.timedelta(seconds=math.floor(value * 86_400 + 0.5)))
+
+
+def table_rows(
+    content: bytes, columns: dict[str, str], sheet: str | None = None, times: Iterable[str] = (), required: Iterable[str] = ()
+) -> Iterator[dict[str, str | int | None]]:
+    """The rows below a sheet's header, as ``row_no`` and the wanted columns by their header names.
+
+    ``columns`` gives each header its name in the result.  Rows without any
+    value are left out.  A sheet that is not empty must have the ``required``
+    headers in row 1.
+    """
+    rows, start = sheet_rows(content, sheet)
+    place: dict[str, int] | None = None
+    times = set(times)
+    for number, cells in rows:
+        if not cells:
+            continue
+        if place is None:
+            heads = {str(v).strip(): at for at, v in reversed(cells.items())} if number == 1 else {}
+            lacking = [h for h in required if h not in heads]
+            if lacking:
+                raise ValueError(f"the header lacks {', '.join(lacking)}")
+            place = {name: heads[h] for h, name in columns.items() if h in heads}
+            if number == 1:
                 continue
-            header = [h.strip() if isinstance(h, str) else h for h in rows[0][1]]
-            pos = {name: header.index(name) if name in header else None for name in columns}
-            name = path.rsplit("/", 1)[-1]
-            for row_no, cells in rows[1:]:
-                rec = {"source_file": name, "row_no": row_no}
-                for c, j in pos.items():
-                    rec[c] = cells[j] if j is not None and j < len(cells) else None
-                out.append(rec)
-        yield pd.DataFrame(out, columns=["source_file", "row_no", *columns])
-
-
-def read_workbooks(
-    spark: SparkSession, folder: str, columns: list[str], glob: str = "*.xls*", sheet: str | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+        found = {name: cells.get(at) for name, at in place.items()}
+        yield {"row_no": number} | {n: cell_time(v, start) if n in times else cell_text(v) for n, v in found.items()}
+
+
+def record_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Records in batches of bounded size; keys that a record lacks are NULL."""
+    held: list[dict] = []
+    for record in records:
+        held.append(record)
+        if len(held) == ROWS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def read_workbooks(spark: SparkSession, folder: str, columns: list[str], glob: str = "*.xls*", sheet: str | None = None) -> DataFrame:
     """Rows of every matching workbook in a folder (no recursion), columns picked by header name.
 
     Values are text as shown in the sheet; typing happens downstream with
     the same total parsers as every other input.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    schema = StructType(
-        [StructField("source_file", StringType()), StructField("row_no", LongType()),
-         *[StructField(c, StringType()) for c in columns]]
-    )
-    return files.repartition(n).mapInPandas(lambda it: _decode(it, columns, sheet), schema)
+    return decode_workbooks(files, columns, sheet)
+
+
+def decode_workbooks(files: DataFrame, columns: list[str], sheet: str | None = None) -> DataFrame:
+    """``source_file``, ``row_no`` and the wanted columns of workbooks held as ``path`` and ``content``."""
+    out = pa.schema([("source_file", pa.string()), ("row_no", pa.int64()), *[(c, pa.string()) for c in columns]])
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                name = path.as_py().rsplit("/", 1)[-1]
+                rows = table_rows(content.as_py(), {c: c for c in columns}, sheet)
+                yield from record_batches(({"source_file": name} | r for r in rows), out)
 
-def with_folder(rows: DataFrame, folder: str) -> DataFrame:
-    """Attach the folder the workbooks were read from."""
-    return rows.select(F.lit(folder).alias("work_folder"), *rows.columns)
+    schema = StructType([StructField("source_file", StringType()), StructField("row_no", LongType()), *[StructField(c, StringType()) for c in columns]])
+    return files.select("path", "content").hint("rebalance").mapInArrow(decode, schema)

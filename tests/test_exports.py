@@ -1,10 +1,12 @@
 """Readers of the raw exports, on small files the tests write."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
+from botrecon.plans.postings import typed_postings
 from botrecon.sources.exports import read_payer_lookup, read_postings_export, read_training_csv, read_work_folders
 
 
@@ -33,11 +35,11 @@ def test_work_folders_glob_no_recursion_and_empty_month(spark):
         read_work_folders(spark, [os.path.join(root, "missing")]).count()
 
 
-def test_postings_export_keeps_fields_0_5_6(spark):
+def test_postings_export_serves_the_typed_postings(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="botrecon-tsv-"), "postings.txt")
     write(path, "40123456\t1\tBOTSVC\tPIC\t10.5\t2022-12-01\tBOT101\n040123456\t2\tX\tNOTE\t\t12/02/2022\tbot102\n")
-    got = [tuple(r) for r in read_postings_export(spark, path).collect()]
-    assert got == [("40123456", "2022-12-01", "BOT101"), ("040123456", "12/02/2022", "bot102")]
+    got = [tuple(r) for r in typed_postings(read_postings_export(spark, path)).collect()]
+    assert got == [(1, "40123456", dt.date(2022, 12, 1), "BOT101"), (2, "40123456", dt.date(2022, 12, 2), "bot102")]
 
 
 def test_lookup_and_training_csv(spark):
