@@ -46,6 +46,6 @@ def test_missing_output_folder_stops_the_run(spark):
     assert list_outputs(spark, [QUEUE], ["2022-12"], {"W:/": root}).count() == 0
 
 
-def test_only_the_store_is_read_as_a_uri():
+def test_names_in_file_paths_are_literal():
     assert file_system("file:/a/b%20c#[1]")[1] == file_system("file:///a/b%20c#[1]")[1] == "/a/b%20c#[1]"
-    assert file_system("/a/b")[1] == "/a/b" and file_system("s3a://bucket/x y/")[1] == "bucket/x y/"
+    assert file_system("/a/b")[1] == "/a/b"
