@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from botrecon.llm import decontaminate, language, lines, near_duplicates, nearest, packing, pages, repeats, token_files
+from botrecon.llm import decontaminate, filter_audit, language, lines, near_duplicates, nearest, packing, pages, repeats, token_files
 from botrecon.llm.storage import new_folder
 
 
@@ -62,3 +62,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without long strings that also occur elsewhere."""
     return repeats.repeat_digests(repeats.without_repeats(spark.read.parquet(f"{root}/documents.parquet")))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source's documents in every order they can run in."""
+    return filter_audit.audit_filters(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))
