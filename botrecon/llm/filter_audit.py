@@ -38,7 +38,7 @@ FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")
 SUBSETS = 1 << len(FILTERS)
 
-RANGE_IDS = 100_000
+RANGE_IDS = 20_000
 # A text counts as widely copied when more than one document in so many holds it, which bounds the number of such texts.
 HOT_SHARE = 10_000
 
@@ -86,7 +86,7 @@ def mark_copies(failures: DataFrame) -> DataFrame:
     rest = firsts.where(F.col("n") * HOT_SHARE <= total).select(F.col("digest").alias("other"), "first")
     met = failures.join(F.broadcast(hot), "digest", "left")
     # Copies of hot texts are done; a key of their own spreads them over the join.
-    key = F.when(F.col("hot_first").isNull(), F.col("digest")).otherwise(F.col("doc_id").cast("binary"))
+    key = F.when(F.col("hot_first").isNull(), F.col("digest")).otherwise(F.col("doc_id").cast("string").cast("binary"))
     met = met.join(rest, key == F.col("other"), "left")
     copy = F.col("doc_id") > F.coalesce("hot_first", "first")
     return met.select("doc_id", "part", F.when(copy, F.col("fails").bitwiseOR(F.lit(COPY))).otherwise(F.col("fails")).alias("fails"))
