@@ -58,9 +58,9 @@ def parse_run_time(text: Column | str) -> Column:
 def parse_post_date(text: Column | str) -> Column:
     """Posting date from ``yyyy-MM-dd``, ``MM/dd/yyyy`` or ``yyyy-MM-dd HH:mm:ss[.ffffff]`` (time dropped)."""
     t = _col(text)
-    iso_day = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    us_day = t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
-    iso_time = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$")
+    iso_day = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    us_day = t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
+    iso_time = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z")
     return (
         F.when(iso_day, F.try_to_date(t, "yyyy-MM-dd"))
         .when(us_day, F.try_to_date(t, "MM/dd/yyyy"))

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botrecon.functions.dates import file_date_from_name, period_bounds
 from botrecon.functions.keys import invoice_key
 from botrecon.jobs.common import RECORDS_PROFILE, Audit
 from botrecon.jobs.reports import AUDIT_PERIODS, distinct_typed_runs, turnaround_hours
 from botrecon.operators.filters import filter_denied
-from botrecon.plans.profiles import literal_lookup
+from botrecon.plans.items import scan_work_files
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -30,15 +29,8 @@ def approx_invoices_by_process_day(spark: SparkSession, root: str, periods: list
     a = Audit(spark, root)
     periods = sorted(periods or AUDIT_PERIODS)
     profile = a.profile(RECORDS_PROFILE)
-    start, _ = period_bounds(periods[0])
-    _, end = period_bounds(periods[-1])
-    lines = a.table("work_lines").where(F.col("work_folder").isin(profile.work_folders))
-    d = file_date_from_name("source_file")
-    rows = lines.select(
-        literal_lookup(profile.folder_process(), F.col("work_folder")).alias("process"),
-        d.alias("file_date"),
-        invoice_key("invoice").alias("invoice"),
-    ).where((F.col("file_date") >= F.lit(start)) & (F.col("file_date") < F.lit(end)))
+    lines = scan_work_files(a.table("work_lines"), profile, periods).where("file_date IS NOT NULL")
+    rows = lines.select("process", "file_date", invoice_key("invoice").alias("invoice"))
     return rows.groupBy("process", "file_date").agg(
         F.approx_count_distinct("invoice", DISTINCT_RSD).cast("bigint").alias("invoices_est")
     )

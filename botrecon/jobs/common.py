@@ -18,16 +18,17 @@ MANUAL_BUNDLING = "Manual Bundling"
 
 @dataclass
 class Audit:
-    """One data root with its stage store."""
+    """One data root with its stage store; ``inputs`` names tables that stand in for the usual ones."""
 
     spark: SparkSession
     root: str
     store: str | None = None
+    inputs: dict[str, str] = field(default_factory=dict)
     _tables: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.root, name)
+            self._tables[name] = read_table(self.spark, self.root, name, self.inputs.get(name))
         return self._tables[name]
 
     def profiles(self) -> dict[str, Profile]:

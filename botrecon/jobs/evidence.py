@@ -7,22 +7,19 @@ executor never recomputes more than one stage.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from botrecon.jobs.common import AUTO_BUNDLING, DEFAULT_PERIOD, RECORDS_PROFILE, Audit
 from botrecon.plans.artifacts import artifact_counts as count_plan
 from botrecon.plans.items import bundling_items_from_denied, denied_profile_lines, records_items
 from botrecon.plans.postings import PREPARED_COLUMNS, allowed_codes, prepare_family_postings, prepare_postings
-from botrecon.plans.reconcile import reconcile
+from botrecon.plans.reconcile import reconcile, reconcile_periods
 from botrecon.plans.runs import prepare_bot_runs
 from botrecon.schemas import RECORDS_EVIDENCE
-from botrecon.sources.store import read_periods, remove_dir, write_stage
+from botrecon.sources.store import read_periods, write_periods
 
 
 def items_stage(a: Audit, profile: str, period: str, reuse: bool = False, refresh: bool = False) -> DataFrame:
@@ -154,6 +151,10 @@ def reconcile_code_family(spark: SparkSession, root: str, profile: str = AUTO_BU
 EMPTY_PERIOD = "2023-02"
 BACKFILL_PERIODS = ["2022-10", "2022-11", "2022-12"]
 
+# The archive keeps the same kinds of rows as the monthly inputs, over four years.
+ARCHIVE = {"work_lines": "history_lines", "bot_runs": "history_runs", "postings": "history_postings", "artifacts": "history_artifacts"}
+ARCHIVE_PERIODS = [f"{year}-{month:02d}" for year in range(2019, 2023) for month in range(1, 13)]
+
 
 def empty_period_audit(spark: SparkSession, root: str, period: str = EMPTY_PERIOD) -> DataFrame:
     """Records evidence of a month with no work files: only undated lines, fully typed, stages written."""
@@ -166,32 +167,29 @@ def stored_evidence(a: Audit, profile: str = RECORDS_PROFILE, table: str = "evid
 
 
 def evidence_backfill(spark: SparkSession, root: str, periods: list[str] | None = None) -> DataFrame:
-    """Build the records evidence of several periods in one pass and store one partition per period.
+    """Build the records evidence of several periods in one pass and store one partition per period."""
+    return backfill(Audit(spark, root), sorted(periods or BACKFILL_PERIODS), "evidence")
+
+
+def evidence_backfill_long(spark: SparkSession, root: str, periods: list[str] | None = None) -> DataFrame:
+    """The records evidence of four years, from the archived inputs, with one stored partition per period."""
+    return backfill(Audit(spark, root, inputs=ARCHIVE), sorted(periods or ARCHIVE_PERIODS), "evidence_archive")
+
 
-    Every input row is tagged with the period(s) it belongs to (undated rows
-    with all of them), so each input table is scanned once however many
-    periods are built, and every match stays within one period.  The combined
-    result is written once, then each period's stage directory is written
-    from its own partition only and marked finished.
+def backfill(a: Audit, periods: list[str], table: str) -> DataFrame:
+    """Build and store a period's evidence for all periods at once.
+
+    Each input is scanned once and each result row written once, however many
+    periods are built; every period gets the rows of its own monthly build.
     """
-    a = Audit(spark, root)
-    periods = sorted(periods or BACKFILL_PERIODS)
     profile = a.profile(RECORDS_PROFILE)
     allowed = allowed_codes(a.table("profile_codes"), RECORDS_PROFILE)
-    items = records_items(a.table("work_lines"), profile, periods)
-    runs = prepare_bot_runs(a.table("bot_runs"), profile, periods)
-    posts = prepare_postings(a.table("postings"), a.table("codes"), allowed, periods)
-    counts = count_plan(a.table("artifacts"), profile, periods)
-    combined = reconcile(items, runs, posts, counts, "window", scope=["period"])
-    run_dir = f"{a.store_dir}/backfill-runs/{uuid.uuid4().hex}"
-    combined.write.partitionBy("period").parquet(run_dir)
-    full = StructType([*RECORDS_EVIDENCE.fields, StructField("period", StringType(), True)])
-    stored = spark.read.schema(full).parquet(run_dir)
-
-    def store(p: str) -> DataFrame:
-        return write_stage(stored.where(F.col("period") == p).drop("period"), a.stage_dir("evidence", RECORDS_PROFILE, p))
-
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(periods)))) as pool:
-        list(pool.map(store, periods))
-    remove_dir(spark, run_dir)
-    return stored_evidence(a, periods=periods)
+    rows = reconcile_periods(
+        records_items(a.table("work_lines"), profile, periods),
+        prepare_bot_runs(a.table("bot_runs"), profile, periods),
+        prepare_postings(a.table("postings"), a.table("codes"), allowed, periods),
+        count_plan(a.table("artifacts"), profile, periods),
+        periods,
+    )
+    write_periods(rows, f"{a.store_dir}/{table}/profile={RECORDS_PROFILE}", periods)
+    return stored_evidence(a, table=table, periods=periods)

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
+from botrecon.jobs.evidence import ARCHIVE, ARCHIVE_PERIODS
+
 RECORDS = ("audit_inputs", "records_stages")
 BUNDLING = ("audit_inputs", "bundling_stages")
 
@@ -104,9 +106,17 @@ def evidence_backfill_sql(periods: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def over_archive(sql: str) -> str:
+    """A statement over the monthly inputs rewritten for the archived ones."""
+    for name, archived in ARCHIVE.items():
+        sql = re.sub(rf"\b(FROM|JOIN) {name}\b", rf"\1 {archived}", sql)
+    return sql
+
+
 def reference_queries() -> dict[str, str]:
     out = {n: reference_sql(n) for n in PARTS}
     out["empty_period_audit"] = for_period(reference_sql("reconcile_window"), "2023-02")
     out["evidence_backfill"] = evidence_backfill_sql(["2022-10", "2022-11", "2022-12"])
+    out["evidence_backfill_long"] = over_archive(evidence_backfill_sql(ARCHIVE_PERIODS))
     out["reconcile_rerun_periods"] = evidence_backfill_sql(["2022-11", "2022-12"])
     return out

@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botrecon.functions.dates import file_date_from_name, period_bounds, period_of
-from botrecon.functions.keys import invoice_key
+from botrecon.functions.dates import period_bounds, period_of
 from botrecon.jobs.checks import RUN_REPORT_COLUMNS
 from botrecon.jobs.common import AUTO_BUNDLING, DEFAULT_PERIOD, MANUAL_BUNDLING, RECORDS_PROFILE, Audit
 from botrecon.jobs.evidence import build_evidence, counts_stage, items_stage, runs_stage
 from botrecon.operators.artifacts import artifact_fields, select_listed_files
 from botrecon.operators.filters import filter_denied
 from botrecon.operators.lookups import checked_broadcast
-from botrecon.plans.items import keyed_lines
-from botrecon.plans.profiles import literal_lookup, literal_table, load_sources
+from botrecon.plans.items import keyed_lines, records_items
+from botrecon.plans.profiles import literal_table, load_sources
 from botrecon.plans.runs import typed_runs
 
 AUDIT_PERIODS = ["2022-10", "2022-11", "2022-12"]
@@ -241,18 +240,8 @@ def items_by_period(spark: SparkSession, root: str, periods: list[str] | None =
     a = Audit(spark, root)
     periods = sorted(periods or AUDIT_PERIODS)
     profile = a.profile(RECORDS_PROFILE)
-    start, _ = period_bounds(periods[0])
-    _, end = period_bounds(periods[-1])
-    lines = a.table("work_lines").where(F.col("work_folder").isin(profile.work_folders))
-    lines = lines.withColumn("file_date", file_date_from_name("source_file")).where(
-        (F.col("file_date") >= F.lit(start)) & (F.col("file_date") < F.lit(end))
-    )
-    items = lines.select(
-        invoice_key("invoice").alias("invoice"), "file_date", "payer",
-        literal_lookup(profile.folder_process(), F.col("work_folder")).alias("process"),
-    ).distinct()
+    items = records_items(a.table("work_lines"), profile, periods).where("file_date IS NOT NULL")
     counts = items.groupBy("process", period_of("file_date").alias("period")).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.where(F.col("period").isin(periods))
     grid = literal_table(spark, [(p, q) for p in profile.processes for q in periods], ["process", "period"])
     j = grid.join(counts, ["process", "period"], "left").withColumn("items", F.coalesce("_n", F.lit(0)).cast("bigint"))
     w = Window.partitionBy("process").orderBy("period")

@@ -8,7 +8,10 @@ Postings "during a run" are an interval condition
 (``request_date <= post_date <= modified_date``).  Instead of joining on the
 invoice alone and filtering every pair, each run is expanded into the days it
 covers and joined on ``(invoice, day)``: the work is proportional to the
-matches, even for an invoice that appears on a large share of all rows.
+matches, even for an invoice that appears on a large share of all rows.  An audit
+period sees only its own postings, so a run's days end with the month of its
+request: a run with a mistyped year costs no more than a month of days, and runs
+and postings of many periods can be matched at once.
 Exact repeats of a run row are matched once and re-expanded afterwards.
 """
 
@@ -29,48 +32,37 @@ RUN_COLUMNS = [
 POSTING_COLUMNS = ["post_date", "code", "code_desc"]
 
 
-def _scope_equal(left: DataFrame, right: DataFrame, scope: list[str], prefix: str) -> Column:
-    cond = F.lit(True)
-    for c in scope:
-        cond = cond & (left[c] == right[f"{prefix}{c}"])
-    return cond
+def distinct_runs(runs: DataFrame) -> DataFrame:
+    """One row per distinct run row with its number of copies and a content id."""
+    rd = runs.groupBy(*RUN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return rd.withColumn("_rid", F.md5(F.to_json(F.struct(*RUN_COLUMNS))))
 
 
-def distinct_runs(runs: DataFrame, scope: list[str] | None = None) -> DataFrame:
-    """One row per distinct run row (within its scope) with its number of copies and a content id."""
-    cols = [*(scope or []), *RUN_COLUMNS]
-    rd = runs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return rd.withColumn("_rid", F.md5(F.to_json(F.struct(*cols))))
+def _postings(postings: DataFrame) -> DataFrame:
+    return postings.where(F.col("invoice").isNotNull()).select(F.col("invoice").alias("_p_inv"), *POSTING_COLUMNS)
 
 
-def _postings(postings: DataFrame, scope: list[str] | None = None) -> DataFrame:
-    return postings.where(F.col("invoice").isNotNull()).select(
-        F.col("invoice").alias("_p_inv"), *[F.col(c).alias(f"_p_{c}") for c in scope or []], *POSTING_COLUMNS
-    )
-
-
-def run_posting_pairs(rd: DataFrame, postings: DataFrame, mode: str, scope: list[str] | None = None) -> DataFrame:
-    """``(_rid, posting columns)`` for every (distinct run, posting) that match within the same scope."""
-    scope = scope or []
-    p = _postings(postings, scope)
+def run_posting_pairs(rd: DataFrame, postings: DataFrame, mode: str) -> DataFrame:
+    """``(_rid, posting columns)`` for every (distinct run, posting) that match."""
+    p = _postings(postings)
     if mode == WINDOW:
+        last_day = F.least("modified_date", F.last_day("request_date"))
         r = rd.where(
             F.col("invoice").isNotNull() & (F.col("request_date") <= F.col("modified_date"))
-        ).select("_rid", "invoice", *scope, F.explode(F.sequence("request_date", "modified_date")).alias("_day"))
+        ).select("_rid", "invoice", F.explode(F.sequence("request_date", last_day)).alias("_day"))
         cond = (r["invoice"] == p["_p_inv"]) & (r["_day"] == p["post_date"])
     elif mode == SAME_DAY:
-        r = rd.select("_rid", "invoice", *scope, F.col("modified_date").alias("_day"))
+        r = rd.select("_rid", "invoice", F.col("modified_date").alias("_day"))
         cond = (r["invoice"] == p["_p_inv"]) & (r["_day"] == p["post_date"])
     else:
         raise ValueError(f"unknown run-posting match mode {mode!r}")
-    cond = cond & _scope_equal(r, p, scope, "_p_")
     return r.join(p, cond, "inner").select("_rid", *POSTING_COLUMNS)
 
 
-def runs_with_postings(runs: DataFrame, postings: DataFrame, mode: str, scope: list[str] | None = None) -> DataFrame:
+def runs_with_postings(runs: DataFrame, postings: DataFrame, mode: str) -> DataFrame:
     """Distinct runs (with ``_copies``) left-joined to the postings they match."""
-    rd = distinct_runs(runs, scope)
-    pairs = run_posting_pairs(rd, postings, mode, scope)
+    rd = distinct_runs(runs)
+    pairs = run_posting_pairs(rd, postings, mode)
     return rd.join(pairs, "_rid", "left")
 
 
@@ -80,33 +72,29 @@ def expand_copies(df: DataFrame, copies: str = "_copies") -> DataFrame:
     return df.withColumn("_rep", F.explode(F.array_repeat(F.lit(True), n.cast("int")))).drop("_rep", copies)
 
 
-def _item_run_condition(items: DataFrame, r: DataFrame, scope: list[str]) -> Column:
+def _item_run_condition(items: DataFrame, r: DataFrame) -> Column:
     return (
         (items["invoice"] == r["_r_inv"])
         & (items["file_date"] == r["_r_date"])
         & (items["bot_name"] == r["_r_bot"])
-        & _scope_equal(items, r, scope, "_r_")
     )
 
 
-def _renamed_runs(df: DataFrame, scope: list[str]) -> DataFrame:
-    keep = [c for c in df.columns if c not in ("invoice", "bot_name", "request_date", *scope)]
+def _renamed_runs(df: DataFrame) -> DataFrame:
+    keep = [c for c in df.columns if c not in ("invoice", "bot_name", "request_date")]
     return df.select(
         F.col("invoice").alias("_r_inv"), F.col("request_date").alias("_r_date"),
-        F.col("bot_name").alias("_r_bot"), *[F.col(c).alias(f"_r_{c}") for c in scope], F.col("request_date"), *keep,
+        F.col("bot_name").alias("_r_bot"), F.col("request_date"), *keep,
     )
 
 
-def join_counts(df: DataFrame, counts: DataFrame, scope: list[str] | None = None) -> DataFrame:
+def join_counts(df: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``ack``, ``form_letter``, ``records`` by invoice, file date and process; 0 when none match."""
-    scope = scope or []
     c = counts.select(
         F.col("invoice").alias("_c_inv"), F.col("file_date").alias("_c_date"), F.col("process").alias("_c_proc"),
-        *[F.col(x).alias(f"_c_{x}") for x in scope],
         F.col("ack").alias("_ack"), F.col("form_letter").alias("_fl"), F.col("records").alias("_rec"),
     )
     cond = (df["invoice"] == c["_c_inv"]) & (df["file_date"] == c["_c_date"]) & (df["process"] == c["_c_proc"])
-    cond = cond & _scope_equal(df, c, scope, "_c_")
     j = df.join(c, cond, "left")
     return j.withColumns(
         {
@@ -114,7 +102,7 @@ def join_counts(df: DataFrame, counts: DataFrame, scope: list[str] | None = None
             "form_letter": F.coalesce("_fl", F.lit(0).cast("bigint")),
             "records": F.coalesce("_rec", F.lit(0).cast("bigint")),
         }
-    ).drop("_c_inv", "_c_date", "_c_proc", "_ack", "_fl", "_rec", *[f"_c_{x}" for x in scope])
+    ).drop("_c_inv", "_c_date", "_c_proc", "_ack", "_fl", "_rec")
 
 
 def in_window_flag() -> Column:
@@ -124,24 +112,21 @@ def in_window_flag() -> Column:
 
 
 def match_evidence(
-    items: DataFrame, runs: DataFrame, postings: DataFrame, mode: str, scope: list[str] | None = None
+    items: DataFrame, runs: DataFrame, postings: DataFrame, mode: str
 ) -> DataFrame:
     """Items with their matching runs and postings (before file counts).
 
     ``window``: postings inside the run's dates; ``same_day``: postings dated
     on the run's modified day; ``invoice``: every posting of the invoice, with
-    an ``in_window`` flag and no row removed.  ``scope`` names extra key
-    columns (such as ``period``) that every match must share.
+    an ``in_window`` flag and no row removed.
     """
-    scope = scope or []
-    drop_r = ["_r_inv", "_r_date", "_r_bot", *[f"_r_{c}" for c in scope]]
+    drop_r = ["_r_inv", "_r_date", "_r_bot"]
     if mode == INVOICE:
-        r = _renamed_runs(runs, scope)
-        j = items.join(r, _item_run_condition(items, r, scope), "left").drop(*drop_r)
-        p = _postings(postings, scope)
-        j = j.join(p, (j["invoice"] == p["_p_inv"]) & _scope_equal(j, p, scope, "_p_"), "left")
-        j = j.drop("_p_inv", *[f"_p_{c}" for c in scope])
+        r = _renamed_runs(runs)
+        j = items.join(r, _item_run_condition(items, r), "left").drop(*drop_r)
+        p = _postings(postings)
+        j = j.join(p, j["invoice"] == p["_p_inv"], "left").drop("_p_inv")
         return j.withColumn("in_window", in_window_flag())
-    rp = _renamed_runs(runs_with_postings(runs, postings, mode, scope), scope)
-    j = items.join(rp, _item_run_condition(items, rp, scope), "left").drop(*drop_r, "_rid")
+    rp = _renamed_runs(runs_with_postings(runs, postings, mode))
+    j = items.join(rp, _item_run_condition(items, rp), "left").drop(*drop_r, "_rid")
     return expand_copies(j)

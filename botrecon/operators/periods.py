@@ -1,34 +1,21 @@
-"""Assigning rows to audit periods, so several periods can be built in one pass."""
+"""Restricting rows to one or several audit periods."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botrecon.functions.dates import in_period_or_null, period_of
-
-
-def tag_periods(df: DataFrame, date_col: str, periods: list[str]) -> DataFrame:
-    """One row per (row, period it belongs to) with a ``period`` column.
-
-    A dated row belongs to its own month when that month is listed; an undated
-    row belongs to every listed period, exactly as a separate run per period
-    would see it; other rows are dropped.
-    """
-    d = F.col(date_col)
-    p = period_of(d)
-    every = F.array(*[F.lit(x) for x in periods])
-    tags = F.when(d.isNull(), every).when(p.isin(periods), F.array(p)).otherwise(F.array().cast("array<string>"))
-    return df.withColumn("period", F.explode(tags))
+from botrecon.functions.dates import in_period_or_null, period_bounds
 
 
 def restrict_periods(df: DataFrame, date_col: str, period: str | list[str]) -> DataFrame:
-    """Rows of one period (no column added) or of several periods (with a ``period`` column)."""
+    """Rows dated in the period, or in any of several, and undated rows."""
     if isinstance(period, str):
         return df.where(in_period_or_null(date_col, period))
-    return tag_periods(df, date_col, list(period))
+    months = [period_bounds(p)[0] for p in period]
+    return df.where(F.col(date_col).isNull() | F.trunc(date_col, "month").isin(months))
 
 
 def scope_of(period: str | list[str]) -> list[str]:
-    """Extra key columns a result carries: ``['period']`` when built for several periods."""
+    """Extra key columns of file counts: ``['period']`` when built for several periods."""
     return [] if isinstance(period, str) else ["period"]

@@ -63,29 +63,44 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def remove_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created itself (never call it on a folder from an argument)."""
-    hpath, fs = _fs(spark, path)
-    fs.delete(hpath, True)
-
-
 def finished_run(spark: SparkSession, path: str) -> str | None:
     """The directory of a stage's newest finished write, None without one."""
     runs = [f"{path}/{n}" for n in list_subdirs(spark, path) if n.startswith("run=")]
     return next((r for r in reversed(runs) if is_complete(spark, r)), None)
 
 
+def new_run() -> str:
+    """A name for a write's directory; later ones sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Replace a stage by a new run and return the stored rows read back.
 
     Reading back cuts the lineage: later stages start from the stored files
     instead of recomputing the plan, and a lost executor costs one re-read.
     """
-    run = f"{path}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = f"{path}/run={new_run()}"
     df.write.parquet(run)
     return df.sparkSession.read.schema(df.schema).parquet(run)
 
 
+def write_periods(df: DataFrame, table_dir: str, periods: list[str]) -> None:
+    """Replace the stages of several periods of one profile's table by one write, each row written once.
+
+    The rows' ``period`` column picks the stage.  Large periods are spread over many
+    tasks and small ones are written by one.  A stage counts as finished only
+    after the whole write; a listed period without rows becomes an empty stage.
+    Only one such write to a table may run at a time.
+    """
+    run = new_run()
+    dealt = df.withColumn("run", F.lit(run)).hint("rebalance", "period")
+    dealt.write.mode("append").partitionBy("period", "run").parquet(table_dir)
+    for period in periods:
+        marker, fs = _fs(df.sparkSession, f"{table_dir}/period={period}/run={run}/{SUCCESS}")
+        fs.create(marker).close()
+
+
 def reuse_or_build(
     spark: SparkSession,
     path: str,

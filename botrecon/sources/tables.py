@@ -13,13 +13,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read an input table by name with its declared schema.
+def read_table(spark: SparkSession, root: str, name: str, dataset: str | None = None) -> DataFrame:
+    """Read an input table by name with its declared schema, from another dataset of that schema if one is named.
 
     Column pruning and filters on these columns reach the Parquet scan, so a
     query touching two columns reads two columns.
     """
-    return spark.read.schema(INPUTS[name]).parquet(table_path(root, name))
+    return spark.read.schema(INPUTS[name]).parquet(table_path(root, dataset or name))
 
 
 def read_table_with_row_key(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -9,7 +9,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["work_lines", "bot_runs", "postings", "artifacts", "training", "payer_tools", "codes", "sources", "profile_codes"]
+TABLES = [
+    "work_lines", "bot_runs", "postings", "artifacts", "training", "payer_tools", "codes", "sources", "profile_codes",
+    "history_lines", "history_runs", "history_postings", "history_artifacts",
+]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

@@ -81,3 +81,7 @@ def test_post_date(spark):
     texts = ["2022-12-01", "12/01/2022", "2022-12-01 13:05:09", "2022-12-01 13:05:09.000000", "2022-13-01", "00/00/0000", "", None, "12/1/2022"]
     d = dt.date(2022, 12, 1)
     assert one_column(spark, texts, parse_post_date) == [d, d, d, d, None, None, None, None, None]
+
+
+def test_post_date_followed_by_a_line_break_is_malformed(spark):
+    assert one_column(spark, ["2022-12-01\n", "12/01/2022\n", "2022-12-01 10:00:00\n"], parse_post_date) == [None] * 3

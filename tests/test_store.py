@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from botrecon.jobs.common import RECORDS_PROFILE, Audit
-from botrecon.jobs.evidence import build_evidence, stored_evidence
-from botrecon.sources.store import finished_run, read_periods, reuse_or_build, write_stage
+from botrecon.jobs.evidence import ARCHIVE, backfill, build_evidence, stored_evidence
+from botrecon.sources.store import finished_run, read_periods, reuse_or_build, write_periods, write_stage
 from tests.helpers import data_dir
 
 
@@ -68,3 +68,28 @@ def test_empty_period_is_typed(spark):
     df = build_evidence(a, RECORDS_PROFILE, "2023-02")
     assert df.where(F.col("file_date").isNotNull()).count() == 0
     assert dict(df.dtypes)["request_time"] == "timestamp_ntz" and dict(df.dtypes)["ack"] == "bigint"
+
+
+def test_many_periods_are_replaced_by_one_write(spark):
+    base = tempfile.mkdtemp(prefix="botrecon-periods-") + "/t/profile=P"
+    schema = spark.createDataFrame([], "x int").schema
+    for p in ("2022-09", "2022-10", "2022-12"):
+        write_stage(spark.createDataFrame([(1,)], schema), f"{base}/period={p}")
+    rows = spark.createDataFrame([("2022-10", 2), ("2022-10", 3), ("2022-11", 4)], "period string, x int")
+    with pytest.raises(Exception):
+        write_periods(rows.withColumn("x", F.when(F.col("x") == 4, F.raise_error(F.lit("stop")).cast("int")).otherwise(F.col("x"))), base, ["2022-10"])
+    assert read_periods(spark, base, schema).count() == 3
+    write_periods(rows, base, ["2022-10", "2022-11", "2022-12"])
+    got = sorted(tuple(r) for r in read_periods(spark, base, schema).collect())
+    assert got == [("2022-09", 1), ("2022-10", 2), ("2022-10", 3), ("2022-11", 4)]
+
+
+def test_a_period_is_the_same_built_alone_or_with_others(spark):
+    def audit():
+        return Audit(spark, data_dir("sf0.001"), store=tempfile.mkdtemp(prefix="botrecon-archive-"), inputs=ARCHIVE)
+
+    together = backfill(audit(), ["2020-03", "2020-07", "2022-12"], "evidence")
+    for period in ("2020-07", "2022-12"):
+        alone = build_evidence(audit(), RECORDS_PROFILE, period)
+        own = together.where(F.col("period") == period).drop("period")
+        assert alone.count() == own.count() > 0 and alone.exceptAll(own).count() == 0
