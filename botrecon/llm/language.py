@@ -106,16 +106,17 @@ def infer_shares(model: LanguageModel, texts: list[np.ndarray]) -> np.ndarray:
     full, _ = _mix(fit, doc, first, np.ones((len(texts), len(model.languages))))
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
     best, best_value = None, None
+    growing = np.ones(len(texts), bool)  # texts that every language added so far has improved
     for n in range(1, len(model.languages) + 1):
         shares, value = _mix(fit, doc, first, (rank < n).astype(float))
         value -= PENALTY * n * np.log2(segments + 1)
         if best is None:
             best, best_value = shares, value
             continue
-        better = value > best_value
+        better = growing = growing & (value > best_value)
         if not better.any():
             break
-        best, best_value = np.where(better[:, None], shares, best), np.maximum(value, best_value)
+        best, best_value = np.where(better[:, None], shares, best), np.where(better, value, best_value)
     return best
 
 
@@ -171,8 +172,12 @@ def predict_languages(docs: DataFrame) -> DataFrame:
 
 
 def documents_with_language(docs: DataFrame) -> DataFrame:
-    """The documents in which a language can be told, with all their columns; a missing ``lang`` is filled in."""
+    """The documents in which a language can be told, with all their columns; a missing ``lang`` is filled in.
+
+    If no document has a ``lang`` to learn from, all texts with letters stay, as ``und``.
+    """
     model = learn_languages(docs)
-    found = identify(docs, model).where(F.col("lang_pred") != UNDETERMINED)
+    told = F.col("lang_pred") != UNDETERMINED if model.languages else F.col("row.text").rlike(r"\p{L}")
+    found = identify(docs, model).where(told)
     columns = [F.coalesce("row.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns]
     return found.select(*columns)

@@ -135,7 +135,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = SH
 
     def probe(batches):
         for batch in batches:
-            rows_of = [nearest_cells(a, b, filled.value.held, math.ceil(share * rows)) for a, b in zip(*filled.value.distances(_units(batch)))]
+            rows_of = [nearest_cells(a, b, filled.value.held, max(k + 1, math.ceil(share * rows))) for a, b in zip(*filled.value.distances(_units(batch)))]
             blocks = [np.unique(np.array(cells, np.int64) // k_right // together) for cells, _ in rows_of]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("query"), batch.column("embedding"), pa.array([limit for _, limit in rows_of]), pa.array(blocks, pa.list_(pa.int64()))],

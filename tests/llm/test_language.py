@@ -44,3 +44,16 @@ def test_texts_without_letters_and_missing_labels(spark):
     alone = identify(odd, learn_languages(odd.where("lang IS NULL")))
     assert {(r.lang_pred, r.score) for r in alone.collect()} == {("und", 0.0)}
     assert predict_languages(odd.limit(0)).count() == 0
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "ka to mi", None), (2, "12 ?!", None), (3, None, None), (4, "Ж", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in documents_with_language(docs).collect()) == [1, 4]
+
+
+def test_shares_do_not_depend_on_neighbouring_texts(spark):
+    model = learn_languages(corpus(spark))
+    rng = random.Random(2)
+    texts = [letters(" ".join(sentence(rng, lang, rng.randint(5, 200)) for lang in rng.sample(sorted(SYLLABLES), rng.randint(1, 3)))) for _ in range(40)]
+    alone = np.concatenate([infer_shares(model, [t]) for t in texts])
+    assert np.allclose(infer_shares(model, texts), alone)

@@ -53,3 +53,11 @@ def test_cells_come_in_order_of_summed_distance():
     enough, limit = nearest_cells(left, right, held, 12)
     assert limit == (left[:, None] + right).ravel()[enough[-1]]
     assert enough == order[: len(enough)] and held[enough].sum() >= 12 > held[enough[:-1]].sum()
+
+
+def test_small_tables_give_every_neighbour(spark):
+    rng = np.random.default_rng(6)
+    for n in (3, 6, 8):
+        vectors = spark.createDataFrame([(i, rng.normal(size=8).tolist(), 0) for i in range(n)], SCHEMA)
+        counts = search(vectors, vectors).groupBy("query_id").count().collect()
+        assert {r["count"] for r in counts} == {min(5, n - 1)} and len(counts) == n
