@@ -1,23 +1,22 @@
 """Removal of repeated lines, also when copies differ in some words or by typing errors.
 
-Equal lines are found by hash.  How far apart copies may be depends on their length:
-one edit in short lines, a tenth of the characters in others.
-
-Two short lines within ``edits`` edits must share one of the ``edits + 1`` segments of
-the shorter one, near its old place.  So every line is indexed by its segments and probed
-with its own substrings at the places that its length and the shorter line's allow.  The
-same is done with what lies outside the shared segment, until little is left.
-
-Copies of longer lines have their edits in a few places, with long unbroken runs between
-them.  Segments are picked by their hash, so that lines with a common run pick the same one
-in it wherever it lies.  Pairs that meet are checked with a bit-parallel edit distance.
+Equal lines are found by hash.  Lines of ten words or more are copies if they differ in a
+few words only (``allowed_words``), shorter ones if they are one character apart.
+
+Of ``edits + 1`` segments of a line, at least one is untouched in a copy within ``edits``
+edits, and for one of these the edits before it are as many as the segments before it.  So
+every line is indexed by its segments, by classes of length, and probed with its own
+substrings at the few places to which so many edits can move a segment.  Lines that meet
+are checked with a banded, bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable
-from functools import reduce
+from functools import lru_cache, reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,44 +30,60 @@ from botrecon.operators.lookups import checked_broadcast
 
 # Shorter lines say too little to be copies of each other.
 MIN_CHARS = 20
-# From this length on, copies may differ in a tenth of their characters; below, by one edit.
-LONG = 40
+# From this number of words on, copies may differ in words; below, by one character.
+MANY_WORDS = 10
 # Times that lines are compared with the first of those they meet, before all pairs of the rest are.
 FIRST_ROUNDS = 3
 # Times that what two lines don't share yet is split again; each halves it or better.
 ROUNDS = 6
-MARGIN = np.frombuffer(b" \t\r", np.uint8)
+# Characters of scripts without spaces; each counts as a word.
+UNSPACED = ((0x2E80, 0xA4CF), (0xF900, 0xFAFF), (0x20000, 0x2FFFF))
+_UNSPACED = "".join(f"{chr(low)}-{chr(high)}" for low, high in UNSPACED)
+WORD = re.compile(rf"[{_UNSPACED}]|[^ \t\n\v\f\r{_UNSPACED}]+")
 
 
-def allowed_edits(size: int) -> int:
-    """Edits between copies of which the shorter has ``size`` characters."""
-    return size // 10 if size >= LONG else 1
+def allowed_words(count: int) -> int:
+    """Words that may be inserted, deleted or replaced between copies of which the shorter has ``count``."""
+    return min(count // MANY_WORDS, isqrt(count))
 
 
-def within_edits(a: str | bytes, b: str | bytes, edits: int) -> bool:
-    """Whether two strings are at most ``edits`` insertions, deletions or substitutions apart.
+def within_edits(a: str | bytes | list[str], b: str | bytes | list[str], edits: int) -> bool:
+    """Whether two sequences are at most ``edits`` insertions, deletions or substitutions apart.
 
-    Bit ``k`` of ``up`` and ``down`` says that the distance grows or falls from the first ``k`` characters of ``a`` to one more.
+    Only the band of cells up to ``edits`` off the diagonal is computed.  Its bits say where the distance grows (``up``) or
+    falls (``down``) from one item of ``a`` to the next; the top bit is the item ``edits`` ahead of that of ``b``.
     """
-    if abs(len(a) - len(b)) > edits:
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) - len(b) > edits:
         return False
-    if not a:
+    if len(a) <= edits:
         return True
-    places: dict = {}
-    for k, char in enumerate(a):
-        places[char] = places.get(char, 0) | 1 << k
-    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
-    up, down, apart = every, 0, len(a)
-    for left, char in zip(range(len(b) - 1, -1, -1), b):
-        same = places.get(char, 0)
-        level = (((same & up) + up) ^ up) | same
-        more, less = down | every & ~(level | up), up & level
-        apart += bool(more & last) - bool(less & last)
-        if apart - left > edits:
+    places: dict = {}  # bits of an item's places in the band, and the step that they belong to
+    top = 2 * edits + 1
+    band = (1 << top + 1) - 1
+    up, down, apart = band & ~((1 << edits + 1) - 1), 0, edits
+    diagonal = len(a) - edits  # items of b after which the band's top has reached the end of a
+    most = edits + len(b) - diagonal
+    for k in range(-edits, len(b)):
+        if k < diagonal:
+            bits, step = places.get(a[k + edits], (0, k))
+            places[a[k + edits]] = bits >> k - step | 1 << top, k
+        if k < 0:
+            continue
+        bits, step = places.get(b[k], (0, k))
+        same = bits >> k - step
+        level = ((((same & up) + up) ^ up) | same | down) & band
+        more, less = down | band & ~(level | up), level & up
+        if k < diagonal:
+            apart += not level >> top
+        else:
+            last = top - 1 - (k - diagonal)
+            apart += (more >> last & 1) - (less >> last & 1)
+        if apart > most:
             return False
-        more, less = (more << 1 | 1) & every, less << 1 & every
-        same |= down
-        up, down = less | every & ~(same | more), more & same
+        level >>= 1
+        up, down = less | band & ~(level | more), level & more
     return apart <= edits
 
 
@@ -82,12 +97,8 @@ class Lines:
         start = np.concatenate([[0], end[:-1] + 1])
         doc = np.searchsorted(np.cumsum([len(r) + 1 for r in rows]), start, side="right")
         line = np.arange(len(start)) - np.searchsorted(doc, doc)
-        for _ in range(len(self.data)):
-            open_end = (end > start) & np.isin(self.data[end - 1], MARGIN)
-            open_start = (end > start) & ~open_end & np.isin(self.data[np.minimum(start, len(self.data) - 1)], MARGIN)
-            if not (open_end.any() or open_start.any()):
-                break
-            end, start = end - open_end, start + open_start
+        solid = np.flatnonzero((self.data != 32) & (self.data != 9) & (self.data != 13))
+        start, end = solid[np.searchsorted(solid, start)], solid[np.searchsorted(solid, end) - 1] + 1
         keep = end - start >= MIN_CHARS
         self.start, self.end, self.doc, self.line = (x[keep] for x in (start, end, doc, line))
         self.ranges = ByteRanges(self.data)
@@ -96,10 +107,24 @@ class Lines:
     def keep(self, chosen: np.ndarray) -> None:
         self.start, self.end, self.doc, self.line, self.id = (x[chosen] for x in (self.start, self.end, self.doc, self.line, self.id))
 
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bounds of all words of all texts."""
+        inside = (self.data != 32) & ((self.data < 9) | (self.data > 13))
+        alone = reduce(np.logical_or, [(self.data >= low) & (self.data <= high) for low, high in UNSPACED])
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1] | alone[1:] | alone[:-1]
+        ends = inside.copy()
+        ends[:-1] &= ~inside[1:] | begins[1:]
+        return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+    def word_counts(self) -> np.ndarray:
+        start, _ = self.words()
+        return np.searchsorted(start, self.end) - np.searchsorted(start, self.start)
+
 
 def segment_keys(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index and probe keys of lines, the line of each, and its segment's place in the line."""
-    keys, owner, places = [], [], []
+    """Index and probe keys of lines, the line of each, and how far its segment lies from the indexed place."""
+    keys, owner, shifts = [], [], []
     every, length = np.arange(len(lines.start)), lines.end - lines.start
 
     def add(size, segment, start, chosen):
@@ -109,7 +134,7 @@ def segment_keys(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray, np.n
         value = lines.ranges.hashes(at[ok], (at + last - first)[ok])
         keys.append(mixed(value + mixed((size[ok] * (edits + 1) + segment).astype(np.uint64))))
         owner.append(every[ok])
-        places.append((start + first)[ok])
+        shifts.append(np.full(int(ok.sum()), start))
 
     for segment in range(edits + 1):
         add(length, segment, 0, length > 0)
@@ -117,40 +142,51 @@ def segment_keys(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray, np.n
             left, right = segment, edits - segment  # edits that can lie before and after the segment
             for shift in range(max(-left, less - right), min(left, less + right) + 1):
                 add(length - less, segment, shift, length - less >= MIN_CHARS)
-    return np.concatenate(keys), np.concatenate(owner), np.concatenate(places)
+    return np.concatenate(keys), np.concatenate(owner), np.concatenate(shifts)
+
 
+@lru_cache(maxsize=None)
+def segment_places(shortest: int, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number, place, whether that counts from the line's end, and shift of all segments to index (shift 0) or probe.
+
+    Segments of the first half can be moved by the edits before them, those of the second half by the edits after them.
+    """
+    size, rows = shortest // (edits + 1), []
+    for segment in range(edits + 1):
+        behind = edits - segment
+        reach, place = (segment, segment * size) if segment <= behind else (behind, -(behind + 1) * size)
+        rows += [(segment, place + shift, segment > behind, shift) for shift in range(-reach, reach + 1)]
+    segment, place, from_end, shift = zip(*rows)
+    return np.array(segment, np.uint64), np.array(place), np.array(from_end), np.array(shift)
 
-def run_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of segments picked by their hash, the line of each, and the place in it where the segment was picked.
 
-    Lines are taken in classes of doubling length.  Two lines of a class that have a run of ``12 + shortest // 5``
-    characters in common share a key.  A line that can be a copy of one in the class below has keys of both.
+def word_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index and probe keys of segments of whole words, the line of each, and how far it lies from the indexed place.
+
+    A class holds the lines from ``shortest`` to under ``longest`` words, and the longer ones that can be copies of these.
     """
-    keys, owner, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    length, shortest = lines.end - lines.start, LONG
-    while (length >= shortest).any():
-        chosen = np.flatnonzero((length >= shortest) & (length * 10 // 11 < 2 * shortest))
-        run = 12 + shortest // 5
-        window = run // 3 + 1
-        size = run - window + 1
-        count = length[chosen] - size + 1
-        line = np.repeat(np.arange(len(chosen)), count)
-        place = np.arange(len(line)) - (np.cumsum(count) - count)[line]
-        at = lines.start[chosen][line] + place
-        value = lines.ranges.hashes(at, at + size)
-        least, reach = value, 1
-        while reach < window:
-            step = min(reach, window - reach)
-            least, reach = np.minimum(least[: len(least) - step], least[step:]), reach + step
-        new = np.ones(len(least), bool)
-        new[1:] = least[1:] != least[:-1]
-        new = np.flatnonzero((new | (place[: len(least)] == 0)) & (place[: len(least)] <= count[line[: len(least)]] - window))
-        picked = new + np.argmax(value[new[:, None] + np.arange(window)] == least[new][:, None], axis=1)
-        keys.append(mixed(value[picked] + np.uint64(shortest)))
-        owner.append(chosen[line[picked]])
-        places.append(place[picked])
-        shortest *= 2
-    return np.concatenate(keys), np.concatenate(owner), np.concatenate(places)
+    keys, owner, shifts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    start, end = lines.words()
+    words = ByteRanges(lines.ranges.hashes(start, end))
+    first = np.searchsorted(start, lines.start)
+    count = np.searchsorted(start, lines.end) - first
+    shortest, most = MANY_WORDS, int(count.max(initial=0))
+    while shortest <= most:
+        edits, longest = allowed_words(shortest), shortest + 1
+        while longest < shortest * 5 // 4 and allowed_words(longest) == edits:
+            longest += 1
+        chosen = np.flatnonzero((count >= shortest) & (count < longest + edits))
+        if len(chosen):
+            segment, place, from_end, shift = segment_places(shortest, edits)
+            size = shortest // (edits + 1)
+            at = place + np.where(from_end, count[chosen, None], 0)
+            line, probe = np.nonzero((at >= 0) & (at + size <= count[chosen, None]))
+            begin = first[chosen[line]] + at[line, probe]
+            keys.append(mixed(words.hashes(begin, begin + size) + mixed(segment[probe] + np.uint64(shortest << 20))))
+            owner.append(chosen[line])
+            shifts.append(shift[probe])
+        shortest = longest
+    return np.concatenate(keys), np.concatenate(owner), np.concatenate(shifts)
 
 
 def read_lines(docs: DataFrame) -> DataFrame:
@@ -173,25 +209,25 @@ def _shared(entries: DataFrame, name: str) -> DataFrame:
     return stored(several.drop("low", "high"), name)
 
 
-def line_keys(docs: DataFrame, keys_of: Callable[[Lines], tuple[np.ndarray, np.ndarray, np.ndarray]], below: int | None = None) -> DataFrame:
-    """``key``, ``id`` and ``place`` of the lines' segments, those under ``below`` characters if given, that share a key with another line."""
+def line_keys(docs: DataFrame, keys_of: Callable[[Lines], tuple[np.ndarray, np.ndarray, np.ndarray]], few_words: bool = False) -> DataFrame:
+    """``key``, ``id`` and ``shift`` of the lines' segments that share a key with another line; on demand only of lines of few words."""
 
     def index(batches):
         seen: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
             for _, texts in text_groups(batch.column("text")):
                 own = Lines(texts)
-                if below is not None:
-                    own.keep(own.end - own.start < below)
+                if few_words:  # one more than a copy of them can have
+                    own.keep(own.word_counts() <= MANY_WORDS)
                 new = np.zeros(len(own.id), bool)
                 for k, line in enumerate(own.id.tolist()):
                     new[k] = line not in seen
                     seen.add(line)
                 own.keep(new)
-                keys, owner, place = keys_of(own)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.id[owner].view(np.int64)), pa.array(place.astype(np.int32))], ["key", "id", "place"])
+                keys, owner, shift = keys_of(own)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.id[owner].view(np.int64)), pa.array(shift.astype(np.int32))], ["key", "id", "shift"])
 
-    return _shared(docs.select("text").mapInArrow(index, "key long, id long, place int"), "line-keys")
+    return _shared(docs.select("text").mapInArrow(index, "key long, id long, shift int"), "line-keys")
 
 
 def split_rest(key: int, rest: str, less: int | None, edits: int) -> list[tuple[int, str]]:
@@ -241,22 +277,28 @@ def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def near_pairs(pairs: DataFrame, texts: DataFrame, edits: int | None) -> DataFrame:
-    """The pairs ``a``-``b`` that are within ``edits`` edits, or as many as their length allows."""
+    """The pairs ``a``-``b`` that are within ``edits`` edits of characters, or else of as many words as their length allows."""
+
+    def near(a: str, b: str) -> bool:
+        if edits is not None:
+            return within_edits(a, b, edits)
+        a, b = WORD.findall(a), WORD.findall(b)
+        return within_edits(a, b, allowed_words(min(len(a), len(b))))
 
     def verify(batches):
         for batch in batches:
             both = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
-            kept = [within_edits(a, b, allowed_edits(min(len(a), len(b))) if edits is None else edits) for a, b in both]
+            kept = [near(a, b) for a, b in both]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     one = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    near = one.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return stored(near.mapInArrow(verify, "a long, b long"), "near-lines")
+    two = one.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return stored(two.mapInArrow(verify, "a long, b long"), "near-lines")
 
 
-def mistyped_lines(docs: DataFrame, first: DataFrame, edits: int, below: int | None) -> DataFrame:
-    """``id`` of the lines, those under ``below`` characters if given, with an earlier one within ``edits`` edits."""
-    meeting = line_keys(docs, lambda own: segment_keys(own, edits), below).select("id").distinct()
+def mistyped_lines(docs: DataFrame, first: DataFrame, edits: int, few_words: bool) -> DataFrame:
+    """``id`` of the lines, on demand only those of few words, with an earlier one within ``edits`` edits."""
+    meeting = line_keys(docs, lambda own: segment_keys(own, edits), few_words).select("id").distinct()
     places = stored(first.join(meeting, "id"), "line-places")
     texts = line_texts(docs, places)
     near = near_pairs(candidate_pairs(texts, edits), texts, edits)
@@ -265,32 +307,30 @@ def mistyped_lines(docs: DataFrame, first: DataFrame, edits: int, below: int | N
 
 
 def reworded_lines(docs: DataFrame, first: DataFrame) -> DataFrame:
-    """``id`` of lines of ``LONG`` characters or more that differ from an earlier one in a tenth of them at most.
+    """``id`` of lines of ``MANY_WORDS`` or more that differ from an earlier one in a few words.
 
     Among the lines that are left no two are such copies.  Many lines can meet in one segment, and most are copies of the
     first there.  So each is compared with that one, then those left over with the first of them, and in the end what is
     still left with each other.
     """
-    keys = line_keys(docs, run_keys).distinct()
+    keys = line_keys(docs, word_keys).distinct()
     places = stored(first.join(keys.select("id").distinct(), "id"), "line-places")
     texts = line_texts(docs, places)
-    sizes = places.join(texts, "id").select("id", "first", F.char_length("text").alias("size"))
-    entries = stored(keys.join(sizes, "id").select("key", F.struct("first", "id", "place", "size").alias("at")), "line-meetings")
-    a, b = F.col("at"), F.col("other")
-    before, size = a["place"] - b["place"], a["size"] - b["size"]
-    # What lies before the segment and what lies after it differ by as many edits at least as their lengths do.
-    fits = (b["first"] < a["first"]) & ((F.abs(before) + F.abs(size - before)) * 10 <= F.least(a["size"], b["size"]))
+    entries = stored(keys.join(places, "id").select("key", "shift", F.struct("first", "id").alias("at")), "line-meetings")
 
     def copies(met: DataFrame) -> DataFrame:
-        return near_pairs(met.where(fits).select(a["id"].alias("a"), b["id"].alias("b")).distinct(), texts, None).select(F.col("a").alias("id")).distinct()
+        return near_pairs(met.select(F.col("at.id").alias("a"), F.col("other.id").alias("b")).distinct(), texts, None).select(F.col("a").alias("id")).distinct()
 
     left, found = entries, []
     for _ in range(FIRST_ROUNDS):
-        met = left.join(left.groupBy("key").agg(F.min("at").alias("other")), "key").where(a["id"] != b["id"])
+        # Lines before the first indexed one have nothing to be compared with, and that one is done.
+        met = left.join(left.where("shift = 0").groupBy("key").agg(F.min("at").alias("other")), "key").where("other.first < at.first")
         found.append(copies(met))
-        left = stored(met.select("key", "at").join(found[-1], a["id"] == F.col("id"), "left_anti"), "line-meetings")
-    left = stored(entries.join(reduce(DataFrame.union, found).distinct(), a["id"] == F.col("id"), "left_anti"), "line-meetings")
-    found.append(copies(left.join(left.withColumnRenamed("at", "other"), "key")))
+        left = stored(met.select("key", "shift", "at").join(found[-1], F.col("at.id") == F.col("id"), "left_anti"), "line-meetings")
+    gone = reduce(DataFrame.union, found).distinct()
+    left = stored(left.join(gone, F.col("at.id") == F.col("id"), "left_anti"), "line-meetings")
+    indexed = left.where("shift = 0").select("key", F.col("at").alias("other"))
+    found.append(copies(left.join(indexed, "key").where("other.first < at.first")))
     return reduce(DataFrame.union, found)
 
 
@@ -300,10 +340,9 @@ def repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
     lines = stored(read_lines(docs), "lines")
     first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     if edits is None:
-        # A line of LONG characters can be one edit from a shorter one.
-        copies = mistyped_lines(docs, first, 1, LONG + 1).union(reworded_lines(docs, first))
+        copies = mistyped_lines(docs, first, 1, True).union(reworded_lines(docs, first))
     else:
-        copies = mistyped_lines(docs, first, edits, None)
+        copies = mistyped_lines(docs, first, edits, False)
     keep = first.join(copies.distinct().withColumn("copy", F.lit(True)), "id", "left").select("id", F.when(F.col("copy").isNull(), F.col("first")).alias("keep"))
     again = lines.join(keep, "id").where(~F.struct("doc_id", "line").eqNullSafe(F.col("keep")))
     return again.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
@@ -313,9 +352,9 @@ def without_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFra
     """All documents with ``text`` freed of repeated lines, and ``removed_lines``, their number.
 
     The first of a group of equal lines stays.  A line goes if an earlier one is within ``edits`` edits, counted in
-    characters.  Without ``edits``, lines under 40 characters may differ by one edit and others in a tenth of the shorter
-    line's characters, if they also have an unbroken run of about a fifth of the line in common (``run_keys``); of longer
-    lines, some stay whose only earlier copies go, but no two that stay are copies of each other.  White space
+    characters.  Without ``edits``, lines under ten words may differ by one character, and others by as many words as
+    ``allowed_words`` says, at most a tenth, wherever these lie; of the latter lines, some stay whose only earlier copies
+    go, but no two that stay are copies of each other.  White space
     at a line's ends does not count, and lines under 20 characters always stay.  Null texts and rows without
     a ``doc_id`` stay as they are; rows that share a ``doc_id`` count as one document.  An empty table gives no rows.
     """

@@ -3,7 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from botrecon.llm.lines import without_repeated_lines, within_edits
+from botrecon.llm.lines import allowed_words, within_edits, without_repeated_lines
 
 
 def distance(a, b):
@@ -57,21 +57,46 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_copies_with_several_edits(spark):
-    """Made-up lines: copies with some words replaced go, up to a tenth of the characters, whatever the alphabet."""
+def test_copies_with_several_changed_words(spark):
+    """Made-up lines in several alphabets; changed words are spread out.  What goes has an earlier copy, and no two that stay are copies."""
     rng = random.Random(5)
-    rows, gone = [], set()
-    for k, size in enumerate([45, 79, 86, 150, 161, 330, 700, 1500] * 3):
-        line = "".join(rng.choices("abcdefgh ijklmn" if k % 2 else "жшщюя éèñ漢字仮名", k=size - 2))
-        line = f"<{line}>"
-        near, far = list(line), list(line)
-        for place in range(size // 10 - 1):
-            near[size // 3 + place] = "#"
-        near.insert(5, "ж")
-        for place in range(size // 10 + 1):
-            far[size // 3 + place] = "%"
-        rows += [(3 * k, line), (3 * k + 1, "".join(far)), (3 * k + 2, "".join(near))]
-        gone.add(3 * k + 2)
-    rows += [(900, "чужая строка из слов"), (901, "чужая строка ия слов")]
+    letters = ["abcdefgh", "жшщюяé", "漢字仮名交"]
+    lines = []
+    for k, size in enumerate([10, 11, 14, 19, 20, 29, 47, 75, 110, 130, 250] * 4):
+        vocabulary = ["".join(rng.choices(letters[k % 3], k=1 if k % 3 == 2 else rng.randint(1, 9))) for _ in range(300)]
+        base = rng.choices(vocabulary, k=size)
+        lines.append(base)
+        for changes in (1, allowed_words(size), allowed_words(size), allowed_words(size) + 1, 2 * allowed_words(size)):
+            copy = list(base)
+            for at in sorted(rng.sample(range(size), changes), reverse=True):
+                copy[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], ["new"]])
+            lines.append(copy)
+    rng.shuffle(lines)
+    joined = [" ".join(x) for x in lines]
+    docs = spark.createDataFrame(list(enumerate(joined)), "doc_id long, text string").repartition(3)
+    gone = {r.doc_id for r in without_repeated_lines(docs).where("removed_lines = 1").collect()}
+
+    def copies(a, b):
+        if min(len(joined[a]), len(joined[b])) < 20:
+            return False
+        few = min(len(lines[a]), len(lines[b]))
+        if few < 10:
+            return distance(joined[a], joined[b]) <= 1
+        return abs(len(lines[a]) - len(lines[b])) <= allowed_words(few) and distance(lines[a], lines[b]) <= allowed_words(few)
+
+    earlier = {b: [a for a in range(b) if copies(a, b)] for b in range(len(lines))}
+    assert len(gone) > 100
+    assert all(earlier[b] for b in gone)
+    assert not [(a, b) for b in earlier if b not in gone for a in earlier[b] if a not in gone]
+
+
+def test_lines_of_few_words_and_odd_lines(spark):
+    """Made-up lines: one character may differ; white space of any length at the ends is no difference."""
+    rows = [
+        (1, "чужая строка из слов"), (2, "чужая строка ия слов"), (3, "чужая строка ияяслов"),
+        (4, "https://example.org/a/long/path/without/any/space"), (5, "https://example.org/a/long/path/without/any/spice"),
+        (6, " " * 50_000 + "a line between many spaces" + "\t" * 50_000), (7, "a line between many spaces"), (8, " " * 1000),
+        (9, "word " * 100_000), (10, "word " * 100_000 + "end"),
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert {r.doc_id for r in without_repeated_lines(docs).where("removed_lines = 1").collect()} == gone | {901}
+    assert {r.doc_id for r in without_repeated_lines(docs).where("removed_lines = 1").collect()} == {2, 3, 5, 7, 10}
