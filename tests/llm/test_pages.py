@@ -39,3 +39,31 @@ def test_names_that_contain_a_left_out_word():
     ]:
         assert main_text(f"{start}{body}<div class='wide ad'>{text}</div>{end}") == whole
     assert text in main_text(f"<div id='content' class='has-sidebar'><p>{text}</p></div>")
+
+
+TEXT = "A long paragraph of the article that has enough words to count as one, and then some more of them."
+
+
+def test_tags_of_a_menu_do_not_count_for_the_article():
+    """Made-up page: a menu of 200 links before an article of one paragraph."""
+    menu = "<nav>" + "<a href=/x>item</a>" * 200 + "</nav>"
+    assert main_text(f"<body>{menu}<div><p>{TEXT}</p></div><div><p>{TEXT}</p></div></body>") == f"{TEXT}\n{TEXT}"
+
+
+def test_table_cells_and_short_last_paragraphs_stay():
+    """Made-up page without an article element."""
+    table = "<table><tr><td>Berlin</td><td>3.6</td></tr></table>"
+    html = f"<body><div id=page><p>{TEXT}</p><p>{TEXT}</p>{table}</div><div><p>The <i>end</i>.</p></div></body>"
+    assert main_text(html) == f"{TEXT}\n{TEXT}\nBerlin\n3.6\nThe end."
+
+
+def test_a_form_around_the_article_is_not_left_out():
+    """Made-up page inside one form, with a small form of its own."""
+    assert main_text(f"<body><form><article><h1>Title</h1><p>{TEXT}</p></article></form><form>Your name</form></body>") == f"Title\n{TEXT}"
+
+
+def test_notices_and_comments_with_longer_names_go():
+    """Made-up page."""
+    notice = "<div class='cookie-notice'><p>We use cookies to improve this page.</p></div>"
+    comments = "<ul class='comment-list'><li>Nice article, thank you!</li></ul>"
+    assert main_text(f"<body>{notice}<article><h1>Title</h1><p>{TEXT}</p>{comments}</article></body>") == f"Title\n{TEXT}"
