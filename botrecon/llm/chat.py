@@ -35,10 +35,19 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text"), text, F.lit(None), F.lit(None)).cast(PART))
 
 
-def visit_text(part: Column) -> Column:
-    """A part's place in the message: its escaped text, or the placeholder of its type."""
-    held = F.coalesce(escape(part["text"]), F.lit(""))
-    return reduce(lambda out, kind: F.when(part["type"] == kind, F.lit(f"<|{kind}|>")).otherwise(out), UNITS_PER_TOKEN, held)
+def message_body(parts: Column) -> Column:
+    """Escaped texts and placeholders of a message's parts in order.
+
+    Neighbouring texts are joined before they are escaped, so that they can't form a control string together.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def visit(seen: Column, part: Column) -> Column:
+        placed = F.struct(F.concat(seen["done"], escape(seen["open"]), F.lit("<|"), part["type"], F.lit("|>")).alias("done"), F.lit("").alias("open"))
+        joined = F.struct(seen["done"].alias("done"), F.concat(seen["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))
+        return F.when(part["type"].isin(*UNITS_PER_TOKEN), placed).otherwise(joined)
+
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escape(seen["open"])))
 
 
 def visit_attachment(part: Column) -> Column:
@@ -64,7 +73,7 @@ def format_chats(messages: DataFrame) -> DataFrame:
         F.struct(
             "turn",
             role.alias("role"),
-            F.array_join(F.transform(parts, visit_text), "").alias("body"),
+            message_body(parts).alias("body"),
             F.transform(attached, visit_attachment).alias("attachments"),
         ).alias("message"),
     )

@@ -8,6 +8,7 @@ likelihood decides how many languages the text really has.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Labelled documents that each language's table is learned from (expected number; drawn by a hash of doc_id).
 DOCS_PER_LANGUAGE = 3_000
@@ -27,6 +27,8 @@ PENALTY = 6.0
 # Overlapping four-grams repeat each byte's evidence four times.
 TEMPER = 0.25
 CHUNK_BYTES = 1_000_000
+# Four-grams of a text that are looked up at a time; a multiple of SEGMENT.
+BLOCK_GRAMS = 4096 * SEGMENT
 UNDETERMINED = "und"
 
 # ASCII letters in lower case and all bytes beyond ASCII stay; everything else is a space.
@@ -46,6 +48,12 @@ def four_grams(data: np.ndarray) -> np.ndarray:
     return (gram * np.uint32(2654435761)) >> np.uint32(32 - TABLE_BITS)
 
 
+def gram_blocks(data: np.ndarray) -> Iterator[np.ndarray]:
+    """The four-grams of a text of any length in blocks of bounded size."""
+    for at in range(0, len(data) - 3, BLOCK_GRAMS):
+        yield four_grams(data[at : at + BLOCK_GRAMS + 3])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log probabilities by slot and language."""
@@ -68,7 +76,8 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
                 own = counts.setdefault(lang, np.zeros(1 << TABLE_BITS, np.int64))
-                own += np.bincount(four_grams(letters(text.as_py())), minlength=1 << TABLE_BITS)
+                for grams in gram_blocks(letters(text.as_py())):
+                    own += np.bincount(grams, minlength=1 << TABLE_BITS)
         for lang, own in counts.items():
             slots = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(slots)), pa.array(slots, pa.int32()), pa.array(own[slots])], ["lang", "slot", "n"])
@@ -95,13 +104,11 @@ def _mix(fit: np.ndarray, doc: np.ndarray, first: np.ndarray, allowed: np.ndarra
 
 def infer_shares(model: LanguageModel, texts: list[np.ndarray]) -> np.ndarray:
     """Each text's language shares; languages outside the selected set have none."""
-    grams = [four_grams(t) for t in texts]
-    length = np.array([len(g) for g in grams])
-    segments = -(-length // SEGMENT)
+    segments = np.array([-(-(len(t) - 3) // SEGMENT) for t in texts])
     doc = np.repeat(np.arange(len(texts)), segments)
     first = np.cumsum(segments) - segments
-    begin = (np.cumsum(length) - length)[doc] + (np.arange(len(doc)) - first[doc]) * SEGMENT
-    score = np.add.reduceat(model.table[np.concatenate(grams)], begin).astype(np.float64)
+    sums = [np.add.reduceat(model.table[grams], np.arange(0, len(grams), SEGMENT)) for t in texts for grams in gram_blocks(t)]
+    score = np.concatenate(sums).astype(np.float64)
     fit = np.exp(score - score.max(axis=1, keepdims=True))
     full, _ = _mix(fit, doc, first, np.ones((len(texts), len(model.languages))))
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
@@ -126,14 +133,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is looked at.  A text that is null or has no letter is ``und`` with score 0, as is every text when the
     model knows no language.  Ties go to the first language by name; repeated rows get equal answers.
     """
-    rows = docs.select(F.struct("*").alias("row"))
-    schema = StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches):
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
-        for batch in batches:
-            pred, score = [UNDETERMINED] * batch.num_rows, [0.0] * batch.num_rows
+        for column in columns:
+            pred, score = [UNDETERMINED] * len(column), [0.0] * len(column)
             held, places, size = [], [], 0
 
             def settle():
@@ -141,7 +146,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     top = int(shares.argmax())
                     pred[k], score[k] = known.languages[top], float(min(1.0, shares[top]))
 
-            for k, text in enumerate(batch.column("row").field("text")):
+            for k, text in enumerate(column):
                 text = text.as_py()
                 if not text or not known.languages or not any(map(str.isalpha, text)):
                     continue
@@ -153,9 +158,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     held, places, size = [], [], 0
             if held:
                 settle()
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(pred), pa.array(score, pa.float64())], ["row", "lang_pred", "score"])
+            yield pa.StructArray.from_arrays([pa.array(pred, pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"])
 
-    return rows.mapInArrow(predict, schema)
+    # Only texts go through Python.  As nondeterministic, the function isn't run again for a filter on its result.
+    found = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    return docs.select(F.struct("*").alias("row"), found("text").alias("found")).select("row", "found.*")
 
 
 def is_held_out(doc_id: Column) -> Column:
