@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from botrecon.functions.dates import period_of
 from botrecon.functions.keys import invoice_key
 from botrecon.jobs.checks import RUN_REPORT_COLUMNS
 from botrecon.jobs.common import DEFAULT_PERIOD, RECORDS_PROFILE, Audit
@@ -49,14 +50,13 @@ def month_end_postings(spark: SparkSession, root: str, periods: list[str] | None
     a = Audit(spark, root)
     periods = sorted(periods or AUDIT_PERIODS)
     profile = a.profile(RECORDS_PROFILE)
-    key = ["period", *RUN_KEY]
     runs = prepare_bot_runs(a.table("bot_runs"), profile, periods).withColumnRenamed("request_date", "file_date")
-    runs = runs.groupBy(*key).agg(F.max("modified_date").alias("last_day"))
-    month_end = F.last_day(F.to_date(F.concat("period", F.lit("-01"))))
-    open_items = records_items(a.table("work_lines"), profile, periods).join(runs, key).where(F.col("last_day") > month_end)
-    open_items = open_items.groupBy("period", "invoice", "last_day").agg(F.count(F.lit(1)).alias("n"))
+    runs = runs.groupBy(*RUN_KEY).agg(F.max("modified_date").alias("last_day"))
+    month_end = F.last_day("file_date")
+    open_items = records_items(a.table("work_lines"), profile, periods).join(runs, RUN_KEY).where(F.col("last_day") > month_end)
+    open_items = open_items.groupBy(period_of("file_date").alias("period"), month_end.alias("month_end"), "invoice", "last_day").agg(F.count(F.lit(1)).alias("n"))
     lines = typed_postings(filter_codes(a.table("postings"), allowed_codes(a.table("profile_codes"), RECORDS_PROFILE)))
-    late = lines.join(open_items, "invoice").where((F.col("post_date") > month_end) & (F.col("post_date") <= F.col("last_day")))
+    late = lines.join(open_items, "invoice").where((F.col("post_date") > F.col("month_end")) & (F.col("post_date") <= F.col("last_day")))
     columns = ["period", "line_id", "invoice", "post_date", "code"]
     return late.distinct().groupBy(*columns).agg(F.sum("n").alias("items"))
 
