@@ -46,7 +46,11 @@ def item_outcomes(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD)
 
 
 def month_end_postings(spark: SparkSession, root: str, periods: list[str] | None = None) -> DataFrame:
-    """Postings made during a bot run but after its month ended, which the monthly evidence misses."""
+    """Postings made during a bot run but after its month ended, which the monthly evidence misses.
+
+    Open items are counted per invoice and day first, so single postings of a
+    common invoice are not joined to all of its runs.
+    """
     a = Audit(spark, root)
     periods = sorted(periods or AUDIT_PERIODS)
     profile = a.profile(RECORDS_PROFILE)
@@ -56,9 +60,10 @@ def month_end_postings(spark: SparkSession, root: str, periods: list[str] | None
     open_items = records_items(a.table("work_lines"), profile, periods).join(runs, RUN_KEY).where(F.col("last_day") > month_end)
     open_items = open_items.groupBy(period_of("file_date").alias("period"), month_end.alias("month_end"), "invoice", "last_day").agg(F.count(F.lit(1)).alias("n"))
     lines = typed_postings(filter_codes(a.table("postings"), allowed_codes(a.table("profile_codes"), RECORDS_PROFILE)))
-    late = lines.join(open_items, "invoice").where((F.col("post_date") > F.col("month_end")) & (F.col("post_date") <= F.col("last_day")))
-    columns = ["period", "line_id", "invoice", "post_date", "code"]
-    return late.distinct().groupBy(*columns).agg(F.sum("n").alias("items"))
+    days = lines.select("invoice", "post_date").distinct().join(open_items, "invoice")
+    days = days.where((F.col("post_date") > F.col("month_end")) & (F.col("post_date") <= F.col("last_day")))
+    late = days.groupBy("period", "invoice", "post_date").agg(F.sum("n").alias("items"))
+    return lines.join(late, ["invoice", "post_date"]).select("period", "line_id", "invoice", "post_date", "code", "items").distinct()
 
 
 def requeued_invoices(spark: SparkSession, root: str) -> DataFrame:
