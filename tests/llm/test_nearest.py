@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from botrecon.llm.nearest import nearest_cells, search
+from botrecon.llm.nearest import BLOCK_ROWS, MAX_CENTROIDS, MultiIndex, nearest_cells, search
 
 SCHEMA = "vec_id long, embedding array<float>, score int"
 
@@ -61,3 +61,16 @@ def test_small_tables_give_every_neighbour(spark):
         vectors = spark.createDataFrame([(i, rng.normal(size=8).tolist(), 0) for i in range(n)], SCHEMA)
         counts = search(vectors, vectors).groupBy("query_id").count().collect()
         assert {r["count"] for r in counts} == {min(5, n - 1)} and len(counts) == n
+
+
+def test_blocks_and_codebooks_stay_bounded_for_large_tables():
+    rng = np.random.default_rng(3)
+    index = MultiIndex(rng.normal(size=(400, 8)), 30_000_000)
+    assert len(index.left) == len(index.right) == MAX_CENTROIDS
+    index.held = rng.integers(0, 900, len(index.held))
+    index.held[:MAX_CENTROIDS] *= 100  # one centroid holds far more vectors than others
+    first, several = index.blocks()
+    rows = np.zeros(int((first + several).max()))
+    for size, start, n in zip(index.held.reshape(MAX_CENTROIDS, -1).sum(axis=1), first, several):
+        rows[start : start + n] += size / n
+    assert rows.sum() == index.held.sum() and rows.max() <= 3 * BLOCK_ROWS
