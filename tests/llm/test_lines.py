@@ -3,7 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from botrecon.llm.lines import allowed_words, within_edits, without_repeated_lines
+from botrecon.llm.lines import allowed_words, crowded_meetings, within_edits, without_repeated_lines
 
 
 def distance(a, b):
@@ -100,3 +100,18 @@ def test_lines_of_few_words_and_odd_lines(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     assert {r.doc_id for r in without_repeated_lines(docs).where("removed_lines = 1").collect()} == {2, 3, 5, 7, 10}
+
+
+def test_lines_around_a_common_passage(spark):
+    """Made-up lines that share most of their words in one place: only copies of each other are compared."""
+    rng = random.Random(9)
+    passage = [f"common{k}" for k in range(60)]
+    lines = [[f"own{n}x{k}" for k in range(15)] + passage for n in range(200)]
+    lines += [["changed", *lines[n][1:]] for n in (3, 70, 150)]
+    rows = [(n, " ".join(x)) for n, x in enumerate(lines)]
+    met = spark.createDataFrame([(1, ((n, 0), n)) for n, _ in rows], "key long, at struct<first: struct<doc_id: long, line: long>, id: long>")
+    pairs = crowded_meetings(met, spark.createDataFrame(rows, "id long, text string")).selectExpr("at.id AS a", "other.id AS b").distinct()
+    assert {(r.a, r.b) for r in pairs.collect()} == {(200, 3), (201, 70), (202, 150)}
+    rng.shuffle(rows)
+    gone = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines = 1")
+    assert {r.doc_id for r in gone.collect()} == {200, 201, 202}
