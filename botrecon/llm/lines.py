@@ -38,6 +38,8 @@ FIRST_ROUNDS = 3
 CROWD = 20
 # Times that what two lines don't share yet is split again; each halves it or better.
 ROUNDS = 6
+# Keys of segments are hashes of 48 bits, which take less room on disk; what meets by chance is compared like the rest.
+KEY_BITS = -1 << 16
 # Marks keys of lines of few words among those of words; no segment moves so far.
 TYPED = 1 << 30
 # Characters of scripts without spaces; each counts as a word.
@@ -235,7 +237,7 @@ def line_keys(docs: DataFrame, keys_of: Callable[[Lines], tuple[np.ndarray, np.n
                     seen.add(line)
                 own.keep(new)
                 keys, owner, shift = keys_of(own)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.id[owner].view(np.int64)), pa.array(shift.astype(np.int32))], ["key", "id", "shift"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64) & KEY_BITS), pa.array(own.id[owner].view(np.int64)), pa.array(shift.astype(np.int32))], ["key", "id", "shift"])
 
     return _shared(docs.select("text").mapInArrow(index, "key long, id long, shift int"), "line-keys")
 
