@@ -96,6 +96,16 @@ def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerpri
     return rows.mapInArrow(add, StructType([*rows.schema.fields, StructField(name, StringType())]))
 
 
+def packed(fingerprint: Column | str) -> Column:
+    """A fingerprint as bytes, less than half as long, to store or send many of them."""
+    return F.unhex(F.replace(F.col(fingerprint) if isinstance(fingerprint, str) else fingerprint, F.lit(" "), F.lit("")))
+
+
+def unpacked(fingerprint: Column | str) -> Column:
+    """The fingerprint that ``packed`` made bytes of."""
+    return F.rtrim(F.regexp_replace(F.lower(F.hex(fingerprint)), f"(.{{{2 * HASH_BYTES}}})", "$1 "))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a value once and use it several times."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from botrecon.llm.fingerprints import PIECE_CHARS, containment, fingerprints_of, likeness, merged, overlapping_pieces, with_fingerprint
+from botrecon.llm.fingerprints import PIECE_CHARS, containment, fingerprints_of, likeness, merged, overlapping_pieces, packed, unpacked, with_fingerprint
 from botrecon.llm.hashing import shingle_sets
 
 
@@ -58,3 +58,12 @@ def test_merged_fingerprints_equal_that_of_the_union():
     both = fingerprints_of([a, b, a + " . . . . " + b])
     joined = set(merged(both[0], both[1]).split())
     assert joined <= set(both[2].split()) and len(joined) > 400
+
+
+def test_packed_fingerprints_take_half_the_room(spark):
+    rng = random.Random(8)
+    rows = [(n, text(rng, n)) for n in (0, 1, 6, 300, 3000)]
+    frame = with_fingerprint(spark.createDataFrame(rows, "id long, text string")).withColumn("small", packed("fingerprint"))
+    for r in frame.withColumn("again", unpacked("small")).collect():
+        assert r["again"] == r["fingerprint"]
+        assert 2 * len(r["small"]) <= len(r["fingerprint"])
