@@ -46,15 +46,24 @@ def scan_work_files(lines: DataFrame, profile: Profile, period: str | list[str],
     return restrict_periods(profile_lines(lines, profile, name_filter), "file_date", period)
 
 
+def request_lines(lines: DataFrame, profile: Profile, period: str | list[str]) -> DataFrame:
+    """The request ``(invoice, file_date, payer, process)`` that each of the period's work-file rows names."""
+    rows = scan_work_files(lines, profile, period)
+    return rows.select(invoice_key("invoice").alias("invoice"), "file_date", "payer", "process")
+
+
+def distinct_requests(requests: DataFrame, profile: Profile) -> DataFrame:
+    """Each request once, with the queue's bot."""
+    return requests.distinct().withColumn("bot_name", literal_lookup(profile.process_bot(), F.col("process")))
+
+
 def records_items(lines: DataFrame, profile: Profile, period: str | list[str]) -> DataFrame:
     """Distinct record requests ``(invoice, file_date, payer, process)`` with the queue's bot.
 
     Lines repeated within or across files collapse; an invoice under two
     payers or in two queues stays as separate rows.
     """
-    rows = scan_work_files(lines, profile, period)
-    items = rows.select(invoice_key("invoice").alias("invoice"), "file_date", "payer", "process").distinct()
-    return items.withColumn("bot_name", literal_lookup(profile.process_bot(), F.col("process")))
+    return distinct_requests(request_lines(lines, profile, period), profile)
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """The records evidence table kept current while all four raw inputs stream in.
 
 Every join of the evidence table is on the invoice key, so the rows of one
-invoice depend only on that invoice's lines, runs, postings and files.  Each
-micro-batch therefore:
-
-1. appends its raw rows to bronze tables partitioned by a hash bucket of the
-   invoice key (idempotent per batch id);
-2. collects the buckets it touched (at most ``buckets`` small integers) and
-   the invoice keys it touched (a DataFrame, never collected);
-3. recomputes the evidence of the touched keys from the bronze tables, reading
-   only the touched buckets, with the same batch plans as the batch job;
+invoice depend only on that invoice's lines, runs, postings and files.  Raw rows
+are typed as they stream in, and those that can't count for the profile and
+period go no further.  Each micro-batch then:
+
+1. stores its prepared rows by table and by a hash bucket of the invoice key
+   (idempotent per batch id);
+2. collects the buckets it touched (at most ``BUCKETS`` small integers) and
+   finds the invoice keys it touched (a DataFrame, never collected);
+3. recomputes the evidence of the touched keys from the stored rows, reading
+   only the touched buckets, with the same plans as the batch job;
 4. stores those rows as keyed updates.
 
 The current table replaces an item's earlier rows as soon as its run,
@@ -18,79 +19,54 @@ posting or files arrive, and late rows are handled the same way as early ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from botrecon.functions.keys import invoice_key
-from botrecon.functions.paths import invoice_from_path
-from botrecon.plans.artifacts import artifact_counts
-from botrecon.plans.items import records_items
+from botrecon.operators.artifacts import count_artifacts
+from botrecon.plans.artifacts import counted_files
+from botrecon.plans.items import distinct_requests, request_lines
 from botrecon.plans.postings import prepare_postings
 from botrecon.plans.profiles import Profile
 from botrecon.plans.reconcile import reconcile
 from botrecon.plans.runs import prepare_bot_runs
-from botrecon.schemas import INPUTS, RECORDS_EVIDENCE
-from botrecon.sources.store import list_subdirs
+from botrecon.schemas import RECORDS_EVIDENCE
 from botrecon.streaming import keyed
 
 RAW_TABLES = ["work_lines", "bot_runs", "postings", "artifacts"]
 BUCKETS = 64
 
 
-def raw_key(table: str) -> F.Column:
-    """Invoice key of a raw row of each streamed table."""
-    return invoice_from_path("path") if table == "artifacts" else invoice_key("invoice")
-
-
-def tagged(stream: DataFrame, table: str) -> DataFrame:
-    """A raw stream in the common envelope: table name, key, bucket and all raw columns."""
-    key = raw_key(table)
-    cols = [F.col(c).alias(f"{table}__{c}") for c in INPUTS[table].fieldNames()]
-    return stream.select(
-        F.lit(table).alias("_table"), key.alias("_key"),
-        F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("bucket"), *cols,
-    )
-
-
-def envelope(streams: dict[str, DataFrame]) -> DataFrame:
-    """One stream carrying the rows of all four raw tables."""
-    out = None
-    for t in RAW_TABLES:
-        s = tagged(streams[t], t)
-        out = s if out is None else out.unionByName(s, allowMissingColumns=True)
-    return out
+def prepared_streams(
+    streams: dict[str, DataFrame], lookups: dict[str, DataFrame], profile: Profile, allowed: list[str], period: str
+) -> dict[str, DataFrame]:
+    """The rows of each raw stream that count for the profile and period, typed and with their invoice key."""
+    return {
+        "work_lines": request_lines(streams["work_lines"], profile, period),
+        "bot_runs": prepare_bot_runs(streams["bot_runs"], profile, period),
+        "postings": prepare_postings(streams["postings"], lookups["codes"], allowed, period).select("invoice", "post_date", "code", "code_desc"),
+        "artifacts": counted_files(streams["artifacts"], profile, period).select("invoice", "file_date", "process", "file_type"),
+    }
 
 
-def _bronze(spark: SparkSession, base: str, table: str, buckets: list[int]) -> DataFrame:
-    schema = INPUTS[table]
-    path = f"{base}/bronze/{table}"
-    full = StructType(
-        [*schema.fields, StructField("_key", StringType(), True), StructField("bucket", LongType(), True),
-         StructField("batch", IntegerType(), True)]
-    )
-    if not list_subdirs(spark, path):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", path).parquet(path)
-    return df.where(F.col("bucket").isin(buckets))
+def envelope(prepared: dict[str, DataFrame]) -> DataFrame:
+    """One stream carrying the prepared rows of all four tables, with their table and bucket."""
+    bucket = F.pmod(F.xxhash64("invoice"), F.lit(BUCKETS)).cast("int")
+    parts = [prepared[t].select("*", F.lit(t).alias("table"), bucket.alias("bucket")) for t in RAW_TABLES]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def evidence_for_keys(
-    spark: SparkSession, base: str, keys: DataFrame, buckets: list[int], lookups: dict[str, DataFrame],
-    profile: Profile, allowed: list[str], period: str,
-) -> DataFrame:
-    """Evidence rows of the given invoice keys, recomputed from the bronze tables."""
+def evidence_for_keys(rows: DataFrame, keys: DataFrame, columns: dict[str, list[str]], profile: Profile) -> DataFrame:
+    """Evidence of the invoices in ``keys``, recomputed from the stored rows of all tables."""
 
     def only_keys(t: str) -> DataFrame:
-        b = _bronze(spark, base, t, buckets)
-        return b.join(keys, b["_key"].eqNullSafe(keys["_k"]), "left_semi").select(*INPUTS[t].fieldNames())
+        own = rows.where(F.col("table") == t).select(*columns[t])
+        return own.join(keys, own["invoice"].eqNullSafe(keys["_k"]), "left_semi")
 
-    items = records_items(only_keys("work_lines"), profile, period)
-    runs = prepare_bot_runs(only_keys("bot_runs"), profile, period)
-    posts = prepare_postings(only_keys("postings"), lookups["codes"], allowed, period)
-    counts = artifact_counts(only_keys("artifacts"), profile, period)
-    return reconcile(items, runs, posts, counts, "window")
+    items = distinct_requests(only_keys("work_lines"), profile)
+    return reconcile(items, only_keys("bot_runs"), only_keys("postings"), count_artifacts(only_keys("artifacts")), "window")
 
 
 def start_evidence(
@@ -98,29 +74,23 @@ def start_evidence(
     period: str, base: str, checkpoint: str,
 ) -> StreamingQuery:
     """Start the evidence stream; the current table is read with :func:`current_evidence`."""
+    prepared = prepared_streams(streams, lookups, profile, allowed, period)
+    columns = {t: df.columns for t, df in prepared.items()}
+    rows = envelope(prepared)
+    # Stored rows are read in the caller's session: that of a running stream plans without adaptive execution.
+    spark, folder = rows.sparkSession, f"{base}/prepared"
+    schema = rows.schema.add("batch", "long")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            for t in RAW_TABLES:
-                rows = batch.where(F.col("_table") == t).select(
-                    *[F.col(f"{t}__{c}").alias(c) for c in INPUTS[t].fieldNames()], "_key", "bucket"
-                )
-                rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/bronze/{t}/batch={batch_id}")
-            buckets = sorted(r["bucket"] for r in batch.select("bucket").distinct().collect())
-            keys = batch.select(F.col("_key").alias("_k")).distinct()
-            rows = evidence_for_keys(spark, base, keys, buckets, lookups, profile, allowed, period)
-            keyed.write_batch(
-                rows, keys.select(F.col("_k").alias("invoice")), f"{base}/evidence", batch_id, RECORDS_EVIDENCE, ["invoice"]
-            )
-        finally:
-            batch.unpersist()
-
-    return (
-        envelope(streams).writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(process).trigger(availableNow=True).start()
-    )
+        batch.repartition("table", "bucket").write.mode("overwrite").partitionBy("table", "bucket").parquet(f"{folder}/batch={batch_id}")
+        stored = spark.read.schema(schema).parquet(folder)
+        new = stored.where(F.col("batch") == batch_id)
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        keys = new.select(F.col("invoice").alias("_k")).distinct()
+        found = evidence_for_keys(stored.where(F.col("bucket").isin(buckets)), keys, columns, profile)
+        keyed.write_batch(found, keys.withColumnRenamed("_k", "invoice"), f"{base}/evidence", batch_id, RECORDS_EVIDENCE, ["invoice"])
+
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(availableNow=True).start()
 
 
 def current_evidence(spark: SparkSession, base: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs on landing folders the tests fill in two waves."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -47,3 +48,43 @@ def test_evidence_stream_equals_batch_after_restart(spark):
     want = [tuple(r) for r in evidence.reconcile_window(spark, root).collect()]
     ok, msg = same_multiset(got, want)
     assert ok, msg
+
+
+def test_evidence_stream_keeps_only_rows_that_count(spark):
+    """Made-up rows: of each table one counts, the others belong to another queue, month, bot or code."""
+    from botrecon.plans.profiles import Profile, Source
+    from botrecon.schemas import INPUTS
+    from botrecon.streaming.evidence import current_evidence, start_evidence
+
+    def row(table, **values):
+        return tuple(values.get(c) for c in INPUTS[table].fieldNames())
+
+    day = dt.datetime(2022, 12, 5)
+    rows = {
+        "work_lines": [
+            row("work_lines", work_folder=folder, source_file=f"Q_Inbound_{date}_1.xls", row_no=2, invoice="41000001", payer="P")
+            for folder, date in [("in/", "12052022"), ("in/", "11052022"), ("other/", "12052022")]
+        ],
+        "bot_runs": [
+            row("bot_runs", invoice="41000001", bot_name=bot, request_time=f"{date} 08:00:00", modified_time=f"{date} 09:00:00")
+            for bot, date in [("B", "2022-12-05"), ("B", "2022-11-05"), ("C", "2022-12-05")]
+        ],
+        "postings": [
+            row("postings", line_id=n, invoice="41000001", post_date=date, code=code)
+            for n, (date, code) in enumerate([("2022-12-05", "X1"), ("2022-11-05", "X1"), ("2022-12-05", "X2")])
+        ],
+        "artifacts": [
+            row("artifacts", path=f"{folder}12_05_22/run/41000001_Proof.pdf", size_bytes=1, modified_time=day)
+            for folder in ("out/2022/12 2022/", "out/2022/11 2022/", "else/2022/12 2022/")
+        ],
+    }
+    base = tempfile.mkdtemp(prefix="botrecon-evidence-rows-")
+    for t, r in rows.items():
+        spark.createDataFrame(r, INPUTS[t]).coalesce(1).write.parquet(f"{base}/landing/{t}")
+    streams = {t: stream_table(spark, f"{base}/landing/{t}", t) for t in rows}
+    codes = spark.createDataFrame([("X1", "posted", "R", None)], "code string, code_desc string, code_bot_type string, code_bot_name string")
+    profile = Profile("Records", (Source("Queue", "Records", "records", "B", "in/", "out/", "window"),))
+    run_available(start_evidence(streams, {"codes": codes}, profile, ["X1"], "2022-12", base, f"{base}/ckpt"))
+    assert sorted(r["table"] for r in spark.read.parquet(f"{base}/prepared").collect()) == sorted(rows)
+    (found,) = current_evidence(spark, base).collect()
+    assert (found.invoice, found.process, found.code_desc, found.ack, found.records) == ("41000001", "Queue", "posted", 0, 1)
