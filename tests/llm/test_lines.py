@@ -3,7 +3,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from botrecon.llm.lines import allowed_words, crowded_meetings, within_edits, without_repeated_lines
+from botrecon.llm.lines import allowed_words, crowded_meetings, met_first, within_edits, without_repeated_lines
 
 
 def distance(a, b):
@@ -115,3 +115,12 @@ def test_lines_around_a_common_passage(spark):
     rng.shuffle(rows)
     gone = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines = 1")
     assert {r.doc_id for r in gone.collect()} == {200, 201, 202}
+
+
+def test_each_line_meets_one_earlier_line_without_a_join(spark):
+    """However many lines share a segment, each is compared with the first indexed one only."""
+    rows = [(key, shift, ((n, 0), n)) for key in (1, 2) for n, shift in [(5, 0), *[(k, k % 3) for k in range(6, 206)], (2, 1)]] + [(3, 1, ((7, 0), 7))]
+    entries = spark.createDataFrame(rows, "key long, shift int, at struct<first: struct<doc_id: long, line: long>, id: long>")
+    met = met_first(entries)
+    assert sorted((r.key, r.at.id, r.other.id) for r in met.collect()) == [(key, n, 5) for key in (1, 2) for n in range(6, 206)]
+    assert "Join" not in met._jdf.queryExecution().optimizedPlan().toString()
