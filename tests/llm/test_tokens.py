@@ -1,3 +1,4 @@
+import time
 import zlib
 
 import numpy as np
@@ -6,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from botrecon.llm import tokens
 from botrecon.llm.packing import pack_documents, pack_lengths
 from botrecon.llm.token_files import TokenFile, read_token_files, token_digests, write_token_files
 from botrecon.llm.tokens import ChunkEncoder
@@ -107,3 +109,13 @@ def test_empty_table_writes_an_empty_manifest(spark, docs, tokenizers, tmp_path)
     folder = f"file://{tmp_path}/none"
     assert write_token_files(docs.limit(0), folder, f"{tokenizers}/word_bpe_49k.json").count() == 0
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_an_idle_process_drops_its_encoders(tokenizers, monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.2)
+    encoder = tokens.shared_encoder(f"{tokenizers}/byte_bpe_50k.json", True)
+    before = list(encoder.encode_all(["a b"], 0))
+    assert tokens.shared_encoder.cache_info().currsize > 0
+    time.sleep(1)
+    assert tokens.shared_encoder.cache_info().currsize == 0
+    assert list(encoder.encode_all(["a b"], 0)) == before
