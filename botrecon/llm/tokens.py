@@ -32,6 +32,10 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 UNEVEN_SPACE = ["  ", " \n", "\n ", "\n\n", *SEPARATORS, *"\t\v\f\r\x85\xa0\u1680", *map(chr, range(0x2000, 0x200B)), *"\u2028\u2029\u202f\u205f\u3000"]
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
+# Latin and Cyrillic letters, which don't combine with their neighbours.
+LETTERS = "".join(c for c in map(chr, [*range(0x41, 0x250), *range(0x400, 0x530)]) if c.isalpha())
+PUNCTUATION = r"[!-/:-@\[-`{-~]{0,3}"
+
 
 class ChunkEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
@@ -51,6 +55,25 @@ class ChunkEncoder:
         self.mark = "\t" if keeps_space else " \0 "
         (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {"": b""}
+        self.model, self.ends = self.tokenizer.model, {"": b""}
+        self.letters = "".join(c for c in LETTERS if len(self.pieces(c)) == 1)
+        self.spelling = self.letters_spelling()
+        space = " ?" if self.keeps_space else ""
+        self.word = re.compile(f"({space}[{self.letters}]+)({PUNCTUATION})" if self.spelling else "(?!)")
+
+    def pieces(self, text: str) -> list[str]:
+        """What the vocabulary is applied to."""
+        normalizer, parter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in parter.pre_tokenize_str(text)] if parter else [text]
+
+    def letters_spelling(self) -> dict[int, str]:
+        """How pieces spell each letter and a leading space; empty if the encoder doesn't spell words letter by letter, apart from punctuation."""
+        spelling = {ord(c): self.pieces(c)[0] for c in self.letters}
+        if self.keeps_space and spelling:
+            spelling[32] = "".join(self.pieces(" a")).removesuffix(spelling[ord("a")])
+        words = [(" " if self.keeps_space else "") + self.letters, self.letters[::-1]]
+        return spelling if spelling and all(self.pieces(w + ".") == [w.translate(spelling), *self.pieces(".")] for w in words) else {}
 
     def chunks(self, text: str) -> list[str]:
         if self.keeps_space:
@@ -60,8 +83,22 @@ class ChunkEncoder:
         return WHITE_SPACE.split(text) if any(s in text for s in SEPARATORS) else text.split()
 
     def learn(self, chunks: list[str]) -> None:
-        """Encode new chunks: many to a call, parted by a character whose id stands alone, and the few that hold it one by one."""
-        mark = self.mark.strip(" ")
+        """Encode new chunks: plain words by the vocabulary alone, which saves most of an encoder's time.
+
+        The others go many to a call, parted by a character whose id stands alone, and the few that hold it one by one.
+        """
+        others = []
+        for chunk in chunks:
+            if word := self.word.fullmatch(chunk):
+                letters, end = word.groups()
+                if end not in self.ends:
+                    self.ends[end] = array("I", self.tokenizer.encode(end, add_special_tokens=False).ids).tobytes()
+                self.known[chunk] = array("I", [t.id for t in self.model.tokenize(letters.translate(self.spelling))]).tobytes() + self.ends[end]
+            else:
+                others.append(chunk)
+        if not others:
+            return
+        chunks, mark = others, self.mark.strip(" ")
         alone = [c for c in chunks if mark in c or c[-1].isspace()]
         rest = [c for c in chunks if not (mark in c or c[-1].isspace())] if alone else chunks
         rows = [rest[i : i + ROW_CHUNKS] for i in range(0, len(rest), ROW_CHUNKS)]

@@ -39,6 +39,15 @@ def test_chunks_give_the_ids_of_whole_texts(tokenizers, name, keeps):
         assert np.frombuffer(next(encoder.encode_group([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name,keeps", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_plain_words_need_only_the_vocabulary(tokenizers, name, keeps):
+    encoder = ChunkEncoder(f"{tokenizers}/{name}", keeps)
+    whole, encoder.tokenizer = encoder.tokenizer, None
+    encoder.ends["!?"] = np.array(whole.encode("!?", add_special_tokens=False).ids, "<u4").tobytes()
+    text = "Unusual Überflußwörter naïvement!? Ещё ŒUVRE can t"
+    assert np.frombuffer(next(encoder.encode_group([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_fills_without_gaps_as_well_as_first_fit_decreasing():
     lengths = np.random.default_rng(3).integers(1, 65, 3000)
     sequence, offset = pack_lengths(lengths, 64)
