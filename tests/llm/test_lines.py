@@ -1,9 +1,13 @@
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from botrecon.llm.lines import allowed_words, crowded_meetings, met_first, within_edits, without_repeated_lines
+from botrecon.llm.hashing import text_groups
+from botrecon.llm.lines import Lines, allowed_words, crowded_meetings, keys_by_length, met_first, within_edits, without_repeated_lines
 
 
 def distance(a, b):
@@ -124,3 +128,14 @@ def test_each_line_meets_one_earlier_line_without_a_join(spark):
     met = met_first(entries)
     assert sorted((r.key, r.at.id, r.other.id) for r in met.collect()) == [(key, n, 5) for key in (1, 2) for n in range(6, 206)]
     assert "Join" not in met._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_memory_for_keys_does_not_follow_the_size_of_a_batch():
+    words = np.random.default_rng(5).integers(0, 5000, (2000, 200))
+    texts = pa.array([" ".join(map(str, row)) for row in words])
+    tracemalloc.start()
+    for _, group in text_groups(texts):
+        keys_by_length(Lines(group))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30_000_000
